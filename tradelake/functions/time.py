@@ -12,7 +12,7 @@ def _col(c: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, with microseconds kept; null if either is null."""
-    return (F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))) / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1e6)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
