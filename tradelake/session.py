@@ -87,6 +87,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def pickle_by_value(*modules) -> None:
+    """Ship the code of ``modules`` with the Python functions that use it.
+
+    Functions that run on executors (``mapInArrow``, grouped pandas
+    functions) are normally pickled by reference, which needs this package
+    installed on every executor.  Registering their modules pickles the
+    code itself, so a cluster without the package still runs them.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os``."""
     if uri.startswith("file://"):

@@ -1,4 +1,4 @@
-"""Headed CSV exports in and out.
+"""Reading headed CSV exports.
 
 Exports quote fields that hold commas, quotes (doubled) or line breaks, end
 lines with CR LF, may start with a byte-order mark, and write a null as an
@@ -38,23 +38,21 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-    "quote": '"',
-    "lineSep": "\r\n",
-    "encoding": "UTF-8",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "dateFormat": "yyyy-MM-dd",
-}
-
+def read_text_fields(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    multi_line: bool = True,
+    line_sep: str | None = "\r\n",
+) -> DataFrame:
+    """The rows of headed CSV files as text columns named by the header.
 
-def read_text_fields(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """The rows of headed CSV files as text columns named by the header."""
+    Naming the line separator keeps line breaks inside quoted fields byte
+    for byte; left to detection, Spark would rewrite a CR LF inside a field
+    as LF.  Pass ``line_sep=None`` for exports with other line ends.
+    """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
     for old, new in renamed.items():
@@ -92,16 +90,7 @@ def csv_scan(
     paths: str | Sequence[str],
     schema: T.StructType | None = None,
     multi_line: bool = True,
+    line_sep: str | None = "\r\n",
 ) -> DataFrame:
     """Read headed CSV exports into typed rows (see the module notes for the rules)."""
-    return typed(read_text_fields(spark, paths, multi_line), schema)
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV with the export conventions (CR LF, doubled quotes).
-
-    ``single_file`` funnels the rows through one task to produce one part
-    file, as a source system's export would be; leave it off for large data.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return typed(read_text_fields(spark, paths, multi_line, line_sep), schema)
