@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import integrity, quality, totals
-from tradelake.plans import marts, reports
+from tradelake.plans import estimates, marts, reports, segments
 from tradelake.sources.snapshot import SNAPSHOT_FILES, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
@@ -156,3 +156,27 @@ def table_preview(df: DataFrame, keys: list[str], n: int = 1000) -> DataFrame:
 def table_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first 1000 order lines by (order_id, order_item_id)."""
     return table_preview(read_table(spark, folder, "order_items"), ["order_id", "order_item_id"], 1000)
+
+
+def approx_distinct_buyers_per_seller_job(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_per_seller(
+        *read_tables(spark, folder, "order_items", "orders", "customers")
+    )
+
+
+def approx_delivery_days_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_delivery_days_quantiles(*read_tables(spark, folder, "orders", "customers"))
+
+
+def approx_price_percentiles_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_price_percentiles_by_category(*read_tables(spark, folder, "order_items", "products"))
+
+
+def approx_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_products(read_table(spark, folder, "order_items"))
+
+
+def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(
+        *read_tables(spark, folder, "customers", "orders", "order_items", "order_reviews")
+    )
