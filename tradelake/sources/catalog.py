@@ -41,7 +41,7 @@ def table_path(spark: SparkSession, database: str, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{_q(database)}.{_q(table)}")
 
 
 def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
