@@ -29,12 +29,13 @@ def order_seller_totals(items: DataFrame) -> DataFrame:
 
 
 def seller_category_counts(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines per (seller, product category).
+    """Order lines and distinct products per (seller, product category).
 
     A line takes the category of its product, null when the product is
     unknown; ``''`` is a category of its own and case matters.  Lines are
     first reduced to (seller, product) counts, which also collapses a large
-    seller's catalogue before the product lookup is shuffled.
+    seller's catalogue before the product lookup is shuffled.  Columns:
+    ``seller_id``, ``product_category_name``, ``item_rows``, ``_products``.
     """
     per_product = items.groupBy("seller_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     categories = products.select(
@@ -43,7 +44,7 @@ def seller_category_counts(items: DataFrame, products: DataFrame) -> DataFrame:
     return (
         per_product.join(categories, per_product["product_id"] == categories["_product_key"], "left")
         .groupBy("seller_id", "product_category_name")
-        .agg(F.sum("n").alias("item_rows"))
+        .agg(F.sum("n").alias("item_rows"), F.count("product_id").alias("_products"))
     )
 
 
@@ -59,8 +60,10 @@ def seller_category_rank(items: DataFrame, products: DataFrame) -> DataFrame:
     with a large share of all lines has at most one row per category.
     """
     w = Window.partitionBy("seller_id").orderBy(*category_order())
-    return seller_category_counts(items, products).withColumn(
-        "category_rank", F.row_number().over(w)
+    return (
+        seller_category_counts(items, products)
+        .drop("_products")
+        .withColumn("category_rank", F.row_number().over(w))
     )
 
 
@@ -72,7 +75,7 @@ def top_category_per_seller(counts: DataFrame) -> DataFrame:
     before null, then the category in binary order.  Returns ``seller_id``,
     ``most_sold_category`` (null when the null category wins), ``item_rows``
     of the winner and ``categories``, the number of distinct categories with
-    null counted as one.
+    null counted as one, and ``products``, the seller's distinct products.
     """
     best = F.min(
         F.struct(
@@ -83,16 +86,17 @@ def top_category_per_seller(counts: DataFrame) -> DataFrame:
     )
     return (
         counts.groupBy("seller_id")
-        .agg(best.alias("_best"), F.count(F.lit(1)).alias("categories"))
+        .agg(best.alias("_best"), F.count(F.lit(1)).alias("categories"), F.sum("_products").alias("products"))
         .select(
             "seller_id",
             F.col("_best.category").alias("most_sold_category"),
             (-F.col("_best.neg_rows")).alias("item_rows"),
             "categories",
+            "products",
         )
     )
 
 
 def seller_top_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each seller's most sold category by order lines, ties by category, null last."""
-    return top_category_per_seller(seller_category_counts(items, products))
+    return top_category_per_seller(seller_category_counts(items, products)).drop("products")

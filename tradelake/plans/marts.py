@@ -59,6 +59,20 @@ def _review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _review_ids(reviews: DataFrame) -> DataFrame:
+    """Distinct (order, review id) pairs, partitioned by order for the joins that follow.
+
+    Repeated review rows are rare, so the rows are hash-partitioned on the
+    order once and deduplicated within each partition, instead of being
+    shuffled on both columns and then again on the order.
+    """
+    return (
+        reviews.select(F.col("order_id").alias("_rid_order"), "review_id")
+        .repartition("_rid_order")
+        .distinct()
+    )
+
+
 def _ratio(num, den):
     """``num / den`` as a double, null when the denominator is 0 or null."""
     return num.cast("double") / F.nullif(den, F.lit(0)).cast("double")
@@ -108,6 +122,9 @@ def paid_orders(
         *ORDER_TIMES,
     )
     buyers = customers.select(F.col("customer_id").alias("_cust_key"), *CUSTOMER_DETAILS)
+    # Buyer details are attached to the headers first (order-sized rows), so
+    # the totals never move to the buyer key.
+    headers = headers.join(buyers, F.col("_hdr_customer") == F.col("_cust_key"), "left")
     seller_cols = sellers.columns
     seller_side = sellers.select(F.col("seller_id").alias("_seller_key"), *seller_cols)
 
@@ -119,9 +136,7 @@ def paid_orders(
         F.col("_item_order") == F.col("_hdr_order"),
         "inner" if documented else "left",
     )
-    joined = joined.join(buyers, F.col("_hdr_customer") == F.col("_cust_key"), "left").join(
-        seller_side, F.col("_item_seller") == F.col("_seller_key"), "left"
-    )
+    joined = joined.join(seller_side, F.col("_item_seller") == F.col("_seller_key"), "left")
     return joined.select(
         "order_id",
         *ORDER_TIMES,
@@ -142,17 +157,6 @@ def paid_orders(
 # sellers_performance
 # ---------------------------------------------------------------------------
 
-SELLER_MEASURES = (
-    "qty_orders",
-    "delivered_orders",
-    "canceled_orders",
-    "qty_distinct_items_sold",
-    "avg_item_sold_price",
-    "qty_reviews",
-    "avg_review_score",
-)
-
-
 def _line_facts(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order line with its order's status flags and review totals.
 
@@ -167,20 +171,61 @@ def _line_facts(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> Data
         is_kept("order_status").alias("_kept"),
     )
     lines = items.select("order_id", "seller_id", "product_id", "price")
+    # Both lookups join on the line's own order id, so the lines are shuffled
+    # once; review totals are then kept only where the order itself exists.
     facts = lines.join(headers, lines["order_id"] == headers["_order"], "left").join(
-        _review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left"
+        _review_totals(reviews), F.col("order_id") == F.col("_rev_order"), "left"
     )
-    return facts.withColumn("_w", F.coalesce(F.col("_n_reviews"), F.lit(1)))
+    found = F.col("_order").isNotNull()
+    return facts.select(
+        "order_id",
+        "seller_id",
+        "product_id",
+        "price",
+        "_order",
+        "_delivered",
+        "_canceled",
+        "_kept",
+        F.when(found, F.col("_score_sum")).alias("_score_sum"),
+        F.when(found, F.col("_score_cnt")).alias("_score_cnt"),
+        F.when(found, F.coalesce(F.col("_n_reviews"), F.lit(1))).otherwise(F.lit(1)).alias("_w"),
+    )
+
 
+def _seller_orders(facts: DataFrame, documented: bool) -> DataFrame:
+    """One row per (seller, order) with the line measures of that pair.
 
-def _seller_review_ids(facts: DataFrame, reviews: DataFrame) -> DataFrame:
+    Grouping on the pair first replaces distinct counts (and the
+    row expansion they need) with plain counts in the next step, and the
+    map-side partial aggregation already collapses a seller's many lines.
+    """
+    if documented:
+        price, counted = F.col("price"), F.col("price").isNotNull().cast("long")
+    else:
+        price, counted = F.col("price") * F.col("_w"), F.when(F.col("price").isNotNull(), F.col("_w"))
+    # Grouping on the line's own order id keeps the partitioning of the
+    # header join (a missing order then forms its own group, with a null
+    # ``_order``, which the counts skip).
+    return facts.groupBy("seller_id", "order_id").agg(
+        F.max("_order").alias("_order"),
+        F.max("_delivered").alias("_delivered"),
+        F.max("_canceled").alias("_canceled"),
+        F.sum(price).alias("_price_sum"),
+        F.sum(counted).alias("_price_cnt"),
+        F.sum(F.when(F.col("_kept"), price)).alias("_amount"),
+        # Literal means count each review once per line of the seller in the order.
+        F.sum("_score_sum").alias("_score_sum"),
+        F.sum("_score_cnt").alias("_score_cnt"),
+    )
+
+
+def _seller_review_ids(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Distinct review ids over the reviews of each seller's matched orders.
 
     A review id may cover several orders, so per-order counts cannot be
     added; the (seller, review) pairs are deduplicated instead.
     """
-    pairs = facts.where(F.col("_order").isNotNull()).select("seller_id", "_order").distinct()
-    review_ids = reviews.select(F.col("order_id").alias("_rid_order"), "review_id").distinct()
+    review_ids = _review_ids(reviews)
     return (
         pairs.join(review_ids, pairs["_order"] == review_ids["_rid_order"])
         .groupBy("seller_id")
@@ -188,15 +233,6 @@ def _seller_review_ids(facts: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _order_counts():
-    return [
-        F.count_distinct("_order").alias("qty_orders"),
-        F.count_distinct(F.when(F.col("_delivered"), F.col("_order"))).alias("delivered_orders"),
-        F.count_distinct(F.when(F.col("_canceled"), F.col("_order"))).alias("canceled_orders"),
-        F.count_distinct("product_id").alias("qty_distinct_items_sold"),
-    ]
-
-
 def sellers_performance(
     sellers: DataFrame,
     items: DataFrame,
@@ -220,54 +256,55 @@ def sellers_performance(
     Documented form: one row per seller, each line and each review row
     counted once, and the category reported only when it is not null.
 
-    The measures are computed once per seller and only the amount is
-    multiplied by the category count, instead of repeating every line K times.
+    Lines are reduced to (seller, order) pairs and then to sellers, so no
+    distinct count expands the rows; the measures are computed once per
+    seller and only the amount is multiplied by the category count, instead
+    of repeating every line K times.
     """
     facts = _line_facts(items, orders, reviews)
-
+    per_order = _seller_orders(facts, documented)
+    # Matched (seller, order) pairs keep the aggregation's partitioning on order_id.
+    matched = per_order.where(F.col("_order").isNotNull()).select("seller_id", F.col("order_id").alias("_order"))
+
+    measures = per_order.groupBy("seller_id").agg(
+        F.count("_order").alias("qty_orders"),
+        F.count_if(F.col("_order").isNotNull() & F.col("_delivered")).alias("delivered_orders"),
+        F.count_if(F.col("_order").isNotNull() & F.col("_canceled")).alias("canceled_orders"),
+        _ratio(F.sum("_price_sum"), F.sum("_price_cnt")).alias("avg_item_sold_price"),
+        F.sum("_amount").alias("_amount"),
+        F.sum("_score_sum").alias("_score_sum"),
+        F.sum("_score_cnt").alias("_score_cnt"),
+    )
     if documented:
-        measures = facts.groupBy("seller_id").agg(
-            *_order_counts(),
-            _ratio(F.sum("price"), F.count("price")).alias("avg_item_sold_price"),
-            F.sum(F.when(F.col("_kept"), F.col("price"))).cast(SUM_TYPE).alias("_amount"),
-        )
-        pairs = facts.where(F.col("_order").isNotNull()).select("seller_id", "_order").distinct()
-        review_scores = (
-            pairs.join(_review_totals(reviews), pairs["_order"] == F.col("_rev_order"))
+        # Each review row of a matched order counts once per seller.
+        scores = (
+            matched.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"))
             .groupBy("seller_id")
-            .agg(_ratio(F.sum("_score_sum"), F.sum("_score_cnt")).alias("avg_review_score"))
-        )
-    else:
-        weighted_price = F.col("price") * F.col("_w")
-        measures = facts.groupBy("seller_id").agg(
-            *_order_counts(),
-            _ratio(
-                F.sum(weighted_price), F.sum(F.when(F.col("price").isNotNull(), F.col("_w")))
-            ).alias("avg_item_sold_price"),
-            # Each review row repeats once per line of the seller in that order.
-            _ratio(F.sum("_score_sum"), F.sum("_score_cnt")).alias("avg_review_score"),
-            F.sum(F.when(F.col("_kept"), weighted_price)).alias("_amount"),
+            .agg(F.sum("_score_sum").alias("_score_sum"), F.sum("_score_cnt").alias("_score_cnt"))
         )
-        review_scores = None
+        measures = measures.drop("_score_sum", "_score_cnt").join(scores, "seller_id", "left")
 
-    review_ids = _seller_review_ids(facts, reviews)
     top = top_category_per_seller(seller_category_counts(items, products)).select(
-        F.col("seller_id").alias("_top_seller"), F.col("most_sold_category").alias("_top"), F.col("categories").alias("_k")
+        F.col("seller_id").alias("_top_seller"),
+        F.col("most_sold_category").alias("_top"),
+        F.col("categories").alias("_k"),
+        F.col("products").alias("qty_distinct_items_sold"),
     )
+    review_ids = _seller_review_ids(matched, reviews)
 
     seller_cols = ["seller_id", "seller_state", "seller_city"]
-    base = sellers.select(*seller_cols)
-    card = base.join(measures, "seller_id", "left").join(review_ids, "seller_id", "left")
-    if review_scores is not None:
-        card = card.join(review_scores, "seller_id", "left")
-    card = card.join(top, F.col("seller_id") == F.col("_top_seller"), "left")
-
-    counts = ["qty_orders", "delivered_orders", "canceled_orders", "qty_distinct_items_sold", "qty_reviews"]
+    card = (
+        sellers.select(*seller_cols)
+        .join(measures, "seller_id", "left")
+        .join(review_ids, "seller_id", "left")
+        .join(top, F.col("seller_id") == F.col("_top_seller"), "left")
+    )
+    count_cols = ["qty_orders", "delivered_orders", "canceled_orders", "qty_distinct_items_sold", "qty_reviews"]
     card = card.select(
         *seller_cols,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in count_cols],
         "avg_item_sold_price",
-        "avg_review_score",
+        _ratio(F.col("_score_sum"), F.col("_score_cnt")).alias("avg_review_score"),
         "_top",
         "_k",
         "_amount",
@@ -336,17 +373,27 @@ def customer_experience(
     original join does.  Documented form: each line and review row once.
     Either way the multiplication is applied per order as a weight.
     """
-    buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
-    order_keys = orders.select(
+    # Per-order totals meet the order headers on order_id in one co-partitioned
+    # stage; only then are the per-order rows moved to their buyer.  When the
+    # key is the buyer record itself, the grouping reuses the join's
+    # partitioning on customer_id instead of shuffling again.
+    if key == "customer_id":
+        buyers = customers.select(F.col("customer_id").alias("_cust_key"))
+        group = "_cust_key"
+    else:
+        buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
+        group = "_key"
+    headers = orders.select(
         F.col("order_id").alias("_order"), F.col("customer_id").alias("_order_customer"), "order_approved_at"
-    ).join(buyers, F.col("_order_customer") == F.col("_cust_key"))
-
+    )
     line_totals = items.groupBy(F.col("order_id").alias("_line_order")).agg(
         F.count(F.lit(1)).alias("_n_lines"),
         F.sum("price").alias("_price_sum"),
     )
-    per_order = order_keys.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left").join(
-        line_totals, F.col("_order") == F.col("_line_order"), "left"
+    per_order = (
+        headers.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left")
+        .join(line_totals, F.col("_order") == F.col("_line_order"), "left")
+        .join(buyers, F.col("_order_customer") == F.col("_cust_key"))
     )
     if documented:
         line_w = F.lit(1)
@@ -355,20 +402,20 @@ def customer_experience(
         line_w = F.greatest(F.coalesce(F.col("_n_reviews"), F.lit(0)), F.lit(1))
         review_w = F.greatest(F.coalesce(F.col("_n_lines"), F.lit(0)), F.lit(1))
 
-    measures = per_order.groupBy("_key").agg(
+    measures = per_order.groupBy(group).agg(
         F.sum(F.col("_score_sum") * review_w).alias("_score_sum"),
         F.sum(F.col("_score_cnt") * review_w).alias("_score_cnt"),
         F.max("order_approved_at").alias("last_order_date"),
         F.count_distinct("_order").alias("qty_orders"),
         F.sum(F.col("_price_sum") * line_w).cast(SUM_TYPE).alias("ltv"),
-    )
+    ).withColumnRenamed(group, "_key")
 
-    review_ids = reviews.select(F.col("order_id").alias("_rid_order"), "review_id").distinct()
     review_counts = (
-        order_keys.select("_order", "_key")
-        .join(review_ids, F.col("_order") == F.col("_rid_order"))
-        .groupBy("_key")
+        headers.join(_review_ids(reviews), F.col("_order") == F.col("_rid_order"))
+        .join(buyers, F.col("_order_customer") == F.col("_cust_key"))
+        .groupBy(group)
         .agg(F.count_distinct("review_id").alias("qty_reviews"))
+        .withColumnRenamed(group, "_key")
     )
 
     keys = customers.select(F.col(key).alias("_key")).distinct()
@@ -412,9 +459,10 @@ def order_items_detailed(
     ``customer_id`` come from the lookups and are null when the row is
     missing, as are the product measures of an unknown product.
 
-    Lines are joined to headers and buyers first (both keyed by order, then
-    buyer), then to products and sellers.  Adaptive execution broadcasts any
-    side that proves small and splits the partition of a dominant seller.
+    Buyer details are attached to the order headers first, so the lines
+    are shuffled three times (by order, product and seller) rather than
+    four.  Adaptive execution broadcasts any side that proves small and
+    splits the partition of a dominant seller.
     """
     headers = orders.select(
         F.col("order_id").alias("_hdr_order"),
@@ -427,6 +475,7 @@ def order_items_detailed(
     )
     customer_cols = customers.columns
     buyers = customers.select(F.col("customer_id").alias("_cust_key"), *customer_cols)
+    headers = headers.join(buyers, F.col("_hdr_customer") == F.col("_cust_key"), "left")
     product_side = products.select(
         F.col("product_id").alias("_product_key"), "product_category_name", *PRODUCT_MEASURES
     )
@@ -443,7 +492,6 @@ def order_items_detailed(
     )
     joined = (
         lines.join(headers, F.col("order_id") == F.col("_hdr_order"), "left")
-        .join(buyers, F.col("_hdr_customer") == F.col("_cust_key"), "left")
         .join(product_side, F.col("product_id") == F.col("_product_key"), "left")
         .join(seller_side, F.col("_line_seller") == F.col("_seller_key"), "left")
     )
