@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.status import is_canceled, is_delivered, is_kept
+from tradelake.operators.joins import hot_keys, lookup_join
 from tradelake.operators.totals import (
     order_seller_totals,
     seller_category_counts,
@@ -136,7 +137,9 @@ def paid_orders(
         F.col("_item_order") == F.col("_hdr_order"),
         "inner" if documented else "left",
     )
-    joined = joined.join(seller_side, F.col("_item_seller") == F.col("_seller_key"), "left")
+    joined = lookup_join(
+        joined, seller_side, "_item_seller", "_seller_key", "left", hot=hot_keys(items, "seller_id")
+    )
     return joined.select(
         "order_id",
         *ORDER_TIMES,
@@ -461,8 +464,9 @@ def order_items_detailed(
 
     Buyer details are attached to the order headers first, so the lines
     are shuffled three times (by order, product and seller) rather than
-    four.  Adaptive execution broadcasts any side that proves small and
-    splits the partition of a dominant seller.
+    four.  Lines of a seller or product holding a large share of all lines
+    are joined map-side against just that key's row (``lookup_join``), so
+    no task receives a dominant seller's lines alone.
     """
     headers = orders.select(
         F.col("order_id").alias("_hdr_order"),
@@ -490,10 +494,12 @@ def order_items_detailed(
         "price",
         "freight_value",
     )
-    joined = (
-        lines.join(headers, F.col("order_id") == F.col("_hdr_order"), "left")
-        .join(product_side, F.col("product_id") == F.col("_product_key"), "left")
-        .join(seller_side, F.col("_line_seller") == F.col("_seller_key"), "left")
+    joined = lines.join(headers, F.col("order_id") == F.col("_hdr_order"), "left")
+    joined = lookup_join(
+        joined, product_side, "product_id", "_product_key", "left", hot=hot_keys(items, "product_id")
+    )
+    joined = lookup_join(
+        joined, seller_side, "_line_seller", "_seller_key", "left", hot=hot_keys(items, "seller_id")
     )
     return joined.select(
         "order_id",

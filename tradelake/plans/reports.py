@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.status import is_canceled, is_delivered, is_kept
 from tradelake.functions.time import days_between, hours_between, month_start
+from tradelake.operators.joins import hot_keys, lookup_join
 
 SUM_TYPE = "decimal(22,2)"
 
@@ -269,8 +270,9 @@ def monthly_gmv(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Dat
 def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, sellers, revenue, freight and mean price per product category."""
     categories = products.select(F.col("product_id").alias("_product_key"), "product_category_name")
+    lines = items.select("order_id", "seller_id", "product_id", "price", "freight_value")
     return (
-        items.join(categories, F.col("product_id") == F.col("_product_key"), "left")
+        lookup_join(lines, categories, "product_id", "_product_key", "left", hot=hot_keys(items, "product_id"))
         .groupBy("product_category_name")
         .agg(
             F.count(F.lit(1)).alias("item_rows"),
@@ -364,7 +366,15 @@ def seller_customer_state_flows(
     )
     with_states = per_pair.join(
         _customer_lookup(customers, "customer_state"), F.col("customer_id") == F.col("_cust_key")
-    ).join(sellers.select(F.col("seller_id").alias("_seller_key"), "seller_state"), F.col("seller_id") == F.col("_seller_key"))
+    )
+    with_states = lookup_join(
+        with_states,
+        sellers.select(F.col("seller_id").alias("_seller_key"), "seller_state"),
+        "seller_id",
+        "_seller_key",
+        "inner",
+        hot=hot_keys(items, "seller_id"),
+    )
     return with_states.groupBy("seller_state", "customer_state").agg(
         F.sum("_lines").alias("item_rows"),
         F.count_distinct("order_id").alias("orders"),
