@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.quality import validate_sellers_performance
 from tradelake.plans import marts
-from tradelake.schemas import MART_TABLES, RAW_TABLES, WAREHOUSE_TABLES
+from tradelake.schemas import RAW_TABLES, WAREHOUSE_TABLES
 from tradelake.sources import catalog
 from tradelake.sources.catalog import JdbcTarget
 from tradelake.sources.landing import expect_files_landed
@@ -62,11 +62,13 @@ def build_analytical_tables(spark: SparkSession, lake: str, keep_existing: bool
     already exists is left untouched.  Returns ``(table_name, row_count)``
     of the stored marts.
     """
+    counts = []
     for name, build in _mart_builders(spark, lake).items():
         if keep_existing and catalog.table_exists(spark, lake, name):
-            continue
-        catalog.replace_table(build(), lake, name)
-    return catalog.row_counts(spark, lake, MART_TABLES)
+            counts.append((name, catalog.read_table(spark, lake, name).count()))
+        else:
+            counts.append((name, catalog.replace_table_counted(build(), lake, name)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def load_landed_tables(spark: SparkSession, landing: str, lake: str, prefix: str) -> DataFrame:

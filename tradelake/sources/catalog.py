@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,17 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     return spark.table(f"{_q(database)}.{_q(table)}")
 
 
+def replace_table_counted(df: DataFrame, database: str, table: str) -> int:
+    """``replace_table`` that also returns the number of rows written.
+
+    The rows are counted while they are written (an observed metric), so
+    no second pass over the stored table is needed.
+    """
+    rows = Observation(f"rows_{table}")
+    replace_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), database, table)
+    return int(rows.get["rows"])
+
+
 def create_if_absent(df: DataFrame, database: str, table: str) -> DataFrame:
     """Write ``df`` as ``database.table`` only when that table does not exist.
 
@@ -201,7 +212,7 @@ def publish_tables(
                 jdbc_replace(source, jdbc, name)
                 count = jdbc_scan(spark, jdbc, name).count()
             else:
-                count = replace_table(source, warehouse, name).count()
+                count = replace_table_counted(source, warehouse, name)
             report.append((name, "ok", int(count), None))
         except Exception as exc:  # report and continue with the next table
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__

@@ -64,8 +64,7 @@ def load_files(
     report = []
     for table, paths in sorted(files.items()):
         rows = csv_scan(spark, paths, schemas.get(table), multi_line=multi_line)
-        stored = catalog.replace_table(rows, lake, table)
-        report.append((table, stored.count()))
+        report.append((table, catalog.replace_table_counted(rows, lake, table)))
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
@@ -91,6 +90,5 @@ def load_products(spark: SparkSession, landing: str, lake: str, prefix: str) ->
     """
     path = f"{landing.rstrip('/')}/{products_file_name(prefix)}"
     products = clean_products(csv_scan(spark, path, PRODUCTS_RAW))
-    stored = catalog.replace_table(products, lake, "products")
-    return spark.createDataFrame([("products", stored.count())], LOAD_REPORT)
+    return spark.createDataFrame([("products", catalog.replace_table_counted(products, lake, "products"))], LOAD_REPORT)
 
