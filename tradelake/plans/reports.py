@@ -67,14 +67,17 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def seller_late_delivery_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller: delivered orders, how many arrived after the promised date, and by how much."""
-    pairs = items.select("seller_id", "order_id").distinct()
     delivered = _delivered_orders(orders).select(
         F.col("order_id").alias("_order"),
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
         days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("_days_late"),
     )
+    # Lines meet the delivered orders first; the (seller, order) pairs are then
+    # deduplicated on the join's partitioning by order, without another shuffle.
     return (
-        pairs.join(delivered, F.col("order_id") == F.col("_order"))
+        items.select("seller_id", "order_id")
+        .join(delivered, F.col("order_id") == F.col("_order"))
+        .distinct()
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
@@ -424,8 +427,8 @@ def canceled_orders_histogram(sellers: DataFrame, items: DataFrame, orders: Data
     canceled = orders.where(is_canceled("order_status")).select(F.col("order_id").alias("_order"))
     per_seller = (
         items.select("seller_id", "order_id")
-        .distinct()
         .join(canceled, F.col("order_id") == F.col("_order"))
+        .distinct()
         .groupBy(F.col("seller_id").alias("_canceled_seller"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
