@@ -180,3 +180,19 @@ def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_segments(
         *read_tables(spark, folder, "customers", "orders", "order_items", "order_reviews")
     )
+
+
+def seller_review_score_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_review_score_trend(*read_tables(spark, folder, "order_items", "orders", "order_reviews"))
+
+
+def category_monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_monthly_revenue(*read_tables(spark, folder, "order_items", "orders", "products"))
+
+
+def payment_installment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_installment_profile(read_table(spark, folder, "order_payments"))
+
+
+def top_seller_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_seller_per_state(*read_tables(spark, folder, "order_items", "orders", "sellers"))

@@ -438,3 +438,90 @@ def canceled_orders_histogram(sellers: DataFrame, items: DataFrame, orders: Data
         .groupBy(F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("canceled_orders"))
         .agg(F.count(F.lit(1)).alias("sellers"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Trends
+# ---------------------------------------------------------------------------
+
+def seller_review_score_trend(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews, mean score and low-score share per seller and month the review was sent.
+
+    A review counts for every seller with a line in its order (each review
+    row once per seller); reviews of missing orders are left out.
+    """
+    pairs = (
+        items.select("seller_id", "order_id")
+        .join(orders.select(F.col("order_id").alias("_order")), F.col("order_id") == F.col("_order"))
+        .distinct()
+    )
+    scored = reviews.select(
+        F.col("order_id").alias("_rev_order"),
+        month_start("review_creation_date").alias("month"),
+        "review_score",
+    )
+    return (
+        pairs.join(scored, F.col("order_id") == F.col("_rev_order"))
+        .groupBy("seller_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg("review_score").alias("avg_score"),
+            _ratio(F.count_if(F.col("review_score") <= 2), F.count(F.lit(1))).alias("low_share"),
+        )
+    )
+
+
+def category_monthly_revenue(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, orders and revenue per product category and purchase month, kept orders only.
+
+    Lines of unknown products form the null category.
+    """
+    kept = orders.where(is_kept("order_status")).select(
+        F.col("order_id").alias("_order"), month_start("order_purchase_timestamp").alias("month")
+    )
+    lines = items.select("order_id", "product_id", "price").join(kept, F.col("order_id") == F.col("_order"))
+    categories = products.select(F.col("product_id").alias("_product_key"), "product_category_name")
+    with_category = lookup_join(
+        lines, categories, "product_id", "_product_key", "left", hot=hot_keys(items, "product_id")
+    )
+    return with_category.groupBy("product_category_name", "month").agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast(SUM_TYPE).alias("revenue"),
+    )
+
+
+def payment_installment_profile(payments: DataFrame) -> DataFrame:
+    """Payment rows, orders, amount and mean payment per payment type and installment count."""
+    return payments.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payment_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").cast(SUM_TYPE).alias("total_value"),
+        _ratio(F.sum("payment_value"), F.count("payment_value")).alias("avg_value"),
+    )
+
+
+def top_seller_per_state(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each seller state's seller with the most revenue from kept orders, ties by seller id.
+
+    Revenue is summed per seller first (partial aggregation collapses a
+    dominant seller), so the per-state ranking runs over one row per seller.
+    """
+    kept = orders.where(is_kept("order_status")).select(F.col("order_id").alias("_order"))
+    revenue = (
+        items.select("seller_id", "order_id", "price")
+        .join(kept, F.col("order_id") == F.col("_order"))
+        .groupBy("seller_id")
+        .agg(F.sum("price").cast(SUM_TYPE).alias("revenue"))
+    )
+    ranked = (
+        sellers.select("seller_id", "seller_state")
+        .join(revenue, "seller_id")
+        .withColumn(
+            "_rank",
+            F.row_number().over(
+                Window.partitionBy("seller_state").orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
+            ),
+        )
+    )
+    return ranked.where(F.col("_rank") == 1).select("seller_state", "seller_id", "revenue")
