@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import integrity, quality, totals
 from tradelake.plans import estimates, marts, reports, segments
-from tradelake.sources.snapshot import SNAPSHOT_FILES, read_table, read_tables
+from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
 
@@ -196,3 +196,8 @@ def payment_installment_profile_job(spark: SparkSession, folder: str) -> DataFra
 
 def top_seller_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_seller_per_state(*read_tables(spark, folder, "order_items", "orders", "sellers"))
+
+
+def coerce_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw product measures parsed as numbers, unreadable text left null."""
+    return coerce_numeric(read_table(spark, folder, "products"))

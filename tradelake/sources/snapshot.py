@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.functions.measures import measure_or_zero
+from tradelake.functions.measures import measure_or_zero, parse_measure
 from tradelake.schemas import PRODUCT_MEASURES
 
 # Job-side table name -> file stem in a snapshot folder.
@@ -50,5 +50,10 @@ def clean_products(products: DataFrame) -> DataFrame:
     return products.select(*cols)
 
 
+def coerce_numeric(products: DataFrame) -> DataFrame:
+    """``product_id`` and the seven measures as doubles, null where the text is not a plain number."""
+    return products.select("product_id", *[parse_measure(c).alias(c) for c in PRODUCT_MEASURES])
+
+
 def read_clean_products(spark: SparkSession, folder: str) -> DataFrame:
     return clean_products(read_table(spark, folder, "products"))
