@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.time import days_between
+from tradelake.session import ensure_checkpoint_dir
 
 FEATURES = ["orders", "spent", "avg_price", "lines_per_order", "avg_review_score", "recency_days"]
 
@@ -68,7 +69,11 @@ def customer_segments(
     seed: int = 42,
 ) -> DataFrame:
     """Each buying person's segment (0..k-1) with the features it was assigned from."""
-    features = person_features(customers, orders, items, reviews)
+    # Training passes over the features many times; a reliable checkpoint in
+    # the shared work folder cuts their lineage, so a lost executor costs a
+    # re-read of the checkpoint rather than a rerun of the joins.
+    ensure_checkpoint_dir(customers.sparkSession)
+    features = person_features(customers, orders, items, reviews).checkpoint()
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=FEATURES, outputCols=[f"_{c}" for c in FEATURES], strategy="mean"),

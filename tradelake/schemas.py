@@ -129,3 +129,8 @@ MART_TABLES = (
     "customer_experience",
     "order_items_detailed",
 )
+
+# Exports whose text fields may hold line breaks.  Their files must be read
+# whole by one task each (``multiLine``); every other export is read in
+# byte-range splits, so one large file still spreads over many tasks.
+MULTILINE_TABLES = ("order_reviews",)

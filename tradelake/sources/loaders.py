@@ -22,7 +22,7 @@ from tradelake.functions.files import (
     route_other_files,
     table_name_from_file,
 )
-from tradelake.schemas import PRODUCTS_RAW, RAW_SCHEMAS
+from tradelake.schemas import MULTILINE_TABLES, PRODUCTS_RAW, RAW_SCHEMAS
 from tradelake.sources import catalog
 from tradelake.sources.csv import csv_scan
 from tradelake.sources.landing import landing_files
@@ -55,14 +55,17 @@ def load_files(
     files: Mapping[str, list[str]],
     lake: str,
     schemas: Mapping[str, T.StructType] = RAW_SCHEMAS,
-    multi_line: bool = True,
+    multi_line_tables=MULTILINE_TABLES,
 ) -> DataFrame:
     """Replace one lake table per entry of ``files`` and report the rows written.
 
     Known tables get their schema's types; unknown ones stay all text.
+    Tables whose text may span lines (and unknown tables) are read file by
+    file; the others are split into byte ranges across tasks.
     """
     report = []
     for table, paths in sorted(files.items()):
+        multi_line = table in multi_line_tables or table not in schemas
         rows = csv_scan(spark, paths, schemas.get(table), multi_line=multi_line)
         report.append((table, catalog.replace_table_counted(rows, lake, table)))
     return spark.createDataFrame(report, LOAD_REPORT)
@@ -89,6 +92,6 @@ def load_products(spark: SparkSession, landing: str, lake: str, prefix: str) ->
     ``NaN``) becomes 0; a blank category stays ``''``.
     """
     path = f"{landing.rstrip('/')}/{products_file_name(prefix)}"
-    products = clean_products(csv_scan(spark, path, PRODUCTS_RAW))
+    products = clean_products(csv_scan(spark, path, PRODUCTS_RAW, multi_line=False))
     return spark.createDataFrame([("products", catalog.replace_table_counted(products, lake, "products"))], LOAD_REPORT)
 
