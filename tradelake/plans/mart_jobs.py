@@ -17,7 +17,7 @@ DEFAULT_LAKE = "lake"
 
 
 def paid_orders_job(spark: SparkSession, folder: str, lake: str = DEFAULT_LAKE) -> DataFrame:
-    """Paid-orders mart as the original SQL computes it, saved as ``lake.paid_orders``."""
+    """Paid-orders mart in its literal definition, saved as ``lake.paid_orders``."""
     items, orders, sellers, customers, payments = read_tables(
         spark, folder, "order_items", "orders", "sellers", "customers", "order_payments"
     )
@@ -34,7 +34,7 @@ def paid_orders_documented_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sellers_performance_job(spark: SparkSession, folder: str, lake: str = DEFAULT_LAKE) -> DataFrame:
-    """Seller scorecard as the original SQL computes it, saved as ``lake.sellers_performance``."""
+    """Seller scorecard in its literal definition, saved as ``lake.sellers_performance``."""
     sellers, items, orders, reviews, products = read_tables(
         spark, folder, "sellers", "order_items", "orders", "order_reviews", "products"
     )
@@ -58,7 +58,7 @@ def _experience(spark: SparkSession, folder: str, key: str, documented: bool) ->
 
 
 def customer_experience_job(spark: SparkSession, folder: str, lake: str = DEFAULT_LAKE) -> DataFrame:
-    """Experience per buyer record as the original SQL computes it, saved as ``lake.customer_experience``."""
+    """Experience per buyer record in its literal definition, saved as ``lake.customer_experience``."""
     mart = _experience(spark, folder, "customer_id", documented=False)
     return catalog.replace_table(mart, lake, "customer_experience")
 

@@ -4,8 +4,8 @@ detailed order lines.
 Each mart is a pure function of DataFrames.  Three of them come in two
 flavours:
 
-* ``documented=False`` (the default, "literal") reproduces exactly what the
-  marketplace's original SQL computes, including its quirks: reviews and
+* ``documented=False`` (the default, "literal") computes the marts exactly as
+  their defining join-then-group SQL does (``plans/*.sql``), quirks included: reviews and
   lines joined before aggregating inflate sums and weight means, a seller
   with several categories gets a second row, and cancelled orders stay in
   the paid-orders mart.
@@ -164,8 +164,8 @@ def _line_facts(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> Data
     """One row per order line with its order's status flags and review totals.
 
     Reviews attach through the order header's id, so a line whose order is
-    missing has no reviews.  ``_w`` is how many times the original SQL
-    repeats the line: once per review row of its order, at least once.
+    missing has no reviews.  ``_w`` is how many times the literal
+    definition repeats the line: once per review row of its order, at least once.
     """
     headers = orders.select(
         F.col("order_id").alias("_order"),
@@ -247,7 +247,7 @@ def sellers_performance(
     """Seller scorecard.
 
     Literal form: one row per seller, plus a second row with a null category
-    for a seller whose lines span several categories (the original query
+    for a seller whose lines span several categories (the literal definition
     joins every ranked category without filtering on the rank).  With K
     categories (null counting as one) and A the non-cancelled price sum over
     lines repeated once per review of their order, the rows are
@@ -373,7 +373,7 @@ def customer_experience(
 
     Literal form: an order with r review rows and i lines counts each line r
     times in ``ltv`` and each review i times in the mean score, as the
-    original join does.  Documented form: each line and review row once.
+    literal join-then-group definition does.  Documented form: each line and review row once.
     Either way the multiplication is applied per order as a weight.
     """
     # Per-order totals meet the order headers on order_id in one co-partitioned
