@@ -10,14 +10,12 @@ def order_seller_totals(items: DataFrame) -> DataFrame:
     """Item count, distinct products, price and freight per (order, seller).
 
     Repeated lines count each time and a null key forms its own group.  The
-    groups are tiny (a purchase has a handful of lines), so the lines are
-    hash-partitioned on ``order_id`` alone: that satisfies the grouping and
-    lets later joins on ``order_id`` reuse the same partitioning instead of
-    shuffling the totals again.
+    lines are aggregated partially on each task before the shuffle, so even
+    an order or seller holding a large share of the lines reaches the final
+    aggregation as a few partial rows.
     """
     return (
         items.select("order_id", "seller_id", "product_id", "price", "freight_value")
-        .repartition("order_id")
         .groupBy("order_id", "seller_id")
         .agg(
             F.count("product_id").alias("products_on_order"),

@@ -61,17 +61,8 @@ def _review_totals(reviews: DataFrame) -> DataFrame:
 
 
 def _review_ids(reviews: DataFrame) -> DataFrame:
-    """Distinct (order, review id) pairs, partitioned by order for the joins that follow.
-
-    Repeated review rows are rare, so the rows are hash-partitioned on the
-    order once and deduplicated within each partition, instead of being
-    shuffled on both columns and then again on the order.
-    """
-    return (
-        reviews.select(F.col("order_id").alias("_rid_order"), "review_id")
-        .repartition("_rid_order")
-        .distinct()
-    )
+    """Distinct (order, review id) pairs, deduplicated partially on each task first."""
+    return reviews.select(F.col("order_id").alias("_rid_order"), "review_id").distinct()
 
 
 def _ratio(num, den):
@@ -206,11 +197,12 @@ def _seller_orders(facts: DataFrame, documented: bool) -> DataFrame:
         price, counted = F.col("price"), F.col("price").isNotNull().cast("long")
     else:
         price, counted = F.col("price") * F.col("_w"), F.when(F.col("price").isNotNull(), F.col("_w"))
-    # Grouping on the line's own order id keeps the partitioning of the
-    # header join (a missing order then forms its own group, with a null
-    # ``_order``, which the counts skip).
-    return facts.groupBy("seller_id", "order_id").agg(
-        F.max("_order").alias("_order"),
+    # The pairs get their own shuffle, after partial aggregation on each task.
+    # Reusing the header join's partitioning by order would save it, but
+    # would also pin an order with very many lines to one task: adaptive
+    # execution may split a skewed join partition only when nothing after
+    # the join depends on that partitioning.
+    return facts.groupBy("seller_id", "_order").agg(
         F.max("_delivered").alias("_delivered"),
         F.max("_canceled").alias("_canceled"),
         F.sum(price).alias("_price_sum"),
@@ -266,8 +258,7 @@ def sellers_performance(
     """
     facts = _line_facts(items, orders, reviews)
     per_order = _seller_orders(facts, documented)
-    # Matched (seller, order) pairs keep the aggregation's partitioning on order_id.
-    matched = per_order.where(F.col("_order").isNotNull()).select("seller_id", F.col("order_id").alias("_order"))
+    matched = per_order.where(F.col("_order").isNotNull()).select("seller_id", "_order")
 
     measures = per_order.groupBy("seller_id").agg(
         F.count("_order").alias("qty_orders"),
@@ -377,15 +368,10 @@ def customer_experience(
     Either way the multiplication is applied per order as a weight.
     """
     # Per-order totals meet the order headers on order_id in one co-partitioned
-    # stage; only then are the per-order rows moved to their buyer.  When the
-    # key is the buyer record itself, the grouping reuses the join's
-    # partitioning on customer_id instead of shuffling again.
-    if key == "customer_id":
-        buyers = customers.select(F.col("customer_id").alias("_cust_key"))
-        group = "_cust_key"
-    else:
-        buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
-        group = "_key"
+    # stage; only then are the per-order rows moved to their buyer.  The
+    # grouping that follows has its own shuffle (after partial aggregation),
+    # so adaptive execution stays free to split a buyer with very many orders.
+    buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
     headers = orders.select(
         F.col("order_id").alias("_order"), F.col("customer_id").alias("_order_customer"), "order_approved_at"
     )
@@ -405,20 +391,19 @@ def customer_experience(
         line_w = F.greatest(F.coalesce(F.col("_n_reviews"), F.lit(0)), F.lit(1))
         review_w = F.greatest(F.coalesce(F.col("_n_lines"), F.lit(0)), F.lit(1))
 
-    measures = per_order.groupBy(group).agg(
+    measures = per_order.groupBy("_key").agg(
         F.sum(F.col("_score_sum") * review_w).alias("_score_sum"),
         F.sum(F.col("_score_cnt") * review_w).alias("_score_cnt"),
         F.max("order_approved_at").alias("last_order_date"),
         F.count_distinct("_order").alias("qty_orders"),
         F.sum(F.col("_price_sum") * line_w).cast(SUM_TYPE).alias("ltv"),
-    ).withColumnRenamed(group, "_key")
+    )
 
     review_counts = (
         headers.join(_review_ids(reviews), F.col("_order") == F.col("_rid_order"))
         .join(buyers, F.col("_order_customer") == F.col("_cust_key"))
-        .groupBy(group)
+        .groupBy("_key")
         .agg(F.count_distinct("review_id").alias("qty_reviews"))
-        .withColumnRenamed(group, "_key")
     )
 
     keys = customers.select(F.col(key).alias("_key")).distinct()

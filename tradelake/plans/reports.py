@@ -72,12 +72,12 @@ def seller_late_delivery_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
         days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("_days_late"),
     )
-    # Lines meet the delivered orders first; the (seller, order) pairs are then
-    # deduplicated on the join's partitioning by order, without another shuffle.
+    # Lines are reduced to distinct (seller, order) pairs on each task before
+    # any shuffle, so a seller or order with very many lines stays cheap.
     return (
         items.select("seller_id", "order_id")
-        .join(delivered, F.col("order_id") == F.col("_order"))
         .distinct()
+        .join(delivered, F.col("order_id") == F.col("_order"))
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
@@ -163,14 +163,13 @@ def repeat_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """People of each first-purchase month still buying 0, 1, 2, ... months later.
 
-    The (person, month) activity is partitioned by person once; both the
-    deduplication and the first-month window reuse that partitioning, so the
-    job shuffles the order rows a single time.
+    Orders are first reduced to distinct (person, month) pairs, with partial
+    deduplication on each task, so a person with very many orders reaches
+    the first-month window as at most one row per calendar month.
     """
     activity = (
         _person_orders(customers, orders)
         .select("customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
-        .repartition("customer_unique_id")
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
     )
@@ -191,10 +190,9 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _order_seller_lines(items: DataFrame) -> DataFrame:
-    """Lines, revenue and freight per (order, seller), partitioned by order."""
+    """Lines, revenue and freight per (order, seller), partially aggregated before the shuffle."""
     return (
         items.select("order_id", "seller_id", "price", "freight_value")
-        .repartition("order_id")
         .groupBy("order_id", "seller_id")
         .agg(
             F.count(F.lit(1)).alias("_lines"),
@@ -305,6 +303,8 @@ def order_payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataF
     Exact repeated rows of either table count once.  Orders present in only
     one of the two tables are listed with the other total null.
     """
+    # Copies are removed by grouping on whole rows and the per-order sums are
+    # partially aggregated, so neither step concentrates a large order.
     line_totals = (
         items.distinct()
         .groupBy("order_id")
@@ -427,8 +427,8 @@ def canceled_orders_histogram(sellers: DataFrame, items: DataFrame, orders: Data
     canceled = orders.where(is_canceled("order_status")).select(F.col("order_id").alias("_order"))
     per_seller = (
         items.select("seller_id", "order_id")
-        .join(canceled, F.col("order_id") == F.col("_order"))
         .distinct()
+        .join(canceled, F.col("order_id") == F.col("_order"))
         .groupBy(F.col("seller_id").alias("_canceled_seller"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
