@@ -82,3 +82,19 @@ def test_missing_export_stops_the_job(spark, tmp_path):
     lake, wh = _dbs(spark, tmp_path, "missing")
     with pytest.raises(JobFailed, match="sellers"):
         run_etl(spark, landing, lake, PREFIX, wh)
+
+
+def test_build_keeps_existing_marts_when_asked(spark, tmp_path):
+    from tradelake.plans.etl import build_analytical_tables, load_landed_tables
+
+    landing = str(tmp_path / "landing")
+    write_landing(landing)
+    lake, _ = _dbs(spark, tmp_path, "keep")
+    load_landed_tables(spark, landing, lake, PREFIX).collect()
+    catalog.replace_table(spark.createDataFrame([("stale",)], "note string"), lake, "paid_orders")
+    kept = dict(tuple(r) for r in build_analytical_tables(spark, lake, keep_existing=True).collect())
+    assert kept["paid_orders"] == 1 and kept["order_items_detailed"] == 7
+    assert catalog.read_table(spark, lake, "paid_orders").columns == ["note"]
+    rebuilt = dict(tuple(r) for r in build_analytical_tables(spark, lake).collect())
+    assert rebuilt["paid_orders"] == 6
+    assert "order_id" in catalog.read_table(spark, lake, "paid_orders").columns
