@@ -8,7 +8,6 @@ from tradelake.functions.files import (
     is_csv_name,
     route_other_files,
     route_order_files,
-    route_product_files,
     table_name_from_file,
 )
 from tradelake.functions.measures import parse_measure, measure_or_zero
@@ -19,7 +18,6 @@ __all__ = [
     "is_csv_name",
     "route_order_files",
     "route_other_files",
-    "route_product_files",
     "table_name_from_file",
     "parse_measure",
     "measure_or_zero",

@@ -8,7 +8,7 @@ removed.  Three loaders share the folder, each taking files by substring:
   ``orders`` header file;
 * other files: names containing none of ``order``, ``product`` or
   ``geolocation`` (any case);
-* product files: the one products export.
+* the products export, taken by its fixed name.
 
 Only names ending in ``.csv`` (case matters) are CSV exports.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 # Substrings that send a file to a loader, compared in lower case.
 ORDER_TOKENS = ("order",)
 OTHER_EXCLUDED_TOKENS = ("order", "product", "geolocation")
-PRODUCT_TOKENS = ("product",)
 DATASET_SUFFIX = "_dataset"
 
 
@@ -44,11 +43,6 @@ def route_other_files(name: Column | str) -> Column:
     return is_csv_name(name) & ~hit
 
 
-def route_product_files(name: Column | str) -> Column:
-    n = F.lower(_col(name))
-    return is_csv_name(name) & F.greatest(*[n.contains(t) for t in PRODUCT_TOKENS], F.lit(False))
-
-
 def table_name_from_file(name: Column | str, prefix: str) -> Column:
     """Table name of an export file: extension dropped, every ``prefix_`` and ``_dataset`` removed."""
     stem = F.regexp_replace(_col(name), r"\.[^.]*$", "")

@@ -18,7 +18,6 @@ at any point, or on changed files, ends in the same state as one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.operators.quality import validate_sellers_performance
 from tradelake.plans import marts
@@ -124,8 +123,3 @@ def publish(
 ) -> DataFrame:
     """Copy the five published tables from the lake to the warehouse."""
     return catalog.publish_tables(spark, lake, WAREHOUSE_TABLES, warehouse=warehouse, jdbc=jdbc)
-
-
-def validation_passed(checks: DataFrame) -> bool:
-    """True when every check of a validation report succeeded."""
-    return checks.where(~F.col("success")).isEmpty()

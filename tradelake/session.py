@@ -115,9 +115,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def is_local_path(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
 
 __all__ = [
     "RECOMMENDED_CONF",
@@ -125,6 +122,6 @@ __all__ = [
     "work_root",
     "ensure_checkpoint_dir",
     "fresh_folder",
+    "pickle_by_value",
     "local_path",
-    "is_local_path",
 ]

@@ -218,17 +218,3 @@ def publish_tables(
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             report.append((name, "failed", None, message or type(exc).__name__))
     return spark.createDataFrame(report, PUBLISH_SCHEMA)
-
-
-def row_counts(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:
-    """``(table_name, row_count)`` of stored tables; an empty table reports 0."""
-    frames = [
-        read_table(spark, database, t).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), "row_count"
-        )
-        for t in tables
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -53,7 +53,3 @@ def clean_products(products: DataFrame) -> DataFrame:
 def coerce_numeric(products: DataFrame) -> DataFrame:
     """``product_id`` and the seven measures as doubles, null where the text is not a plain number."""
     return products.select("product_id", *[parse_measure(c).alias(c) for c in PRODUCT_MEASURES])
-
-
-def read_clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_products(read_table(spark, folder, "products"))
