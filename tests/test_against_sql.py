@@ -12,14 +12,14 @@ import os
 import pytest
 
 from tests.compare import assert_matches_sql
-from tradelake.plans import mart_jobs, report_jobs
+from tradelake.plans import block_jobs, mart_jobs, report_jobs
 from tradelake.plans.sql import available, statement
 
 SNAPSHOTS = ["sf0.001", "odd"]
 
 
 def _job(name):
-    for module in (report_jobs, mart_jobs):
+    for module in (report_jobs, mart_jobs, block_jobs):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn

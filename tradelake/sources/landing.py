@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.functions.files import is_csv_name, table_name_from_file
+from tradelake.functions.files import is_csv_name, route_order_files, route_other_files, table_name_from_file
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -74,3 +74,22 @@ def expect_files_landed(
     return expected.join(landed, F.col("table_name") == F.col("_landed_table"), "left").select(
         "table_name", F.col("_landed_table").isNotNull().alias("landed")
     )
+
+
+def route_landing_files(spark: SparkSession, folder: str, prefix: str, products_file: str) -> DataFrame:
+    """Every file directly in the folder with the loader that takes it and the table it feeds.
+
+    ``route`` is ``order`` or ``other`` for the two name-routed loaders,
+    ``products`` for the fixed products export, and null for files no loader
+    takes; ``table_name`` is the file's table name (null for non-CSV files).
+    """
+    name = F.col("file_name")
+    return landing_files(spark, folder).select(
+        "file_name",
+        "size_bytes",
+        F.when(is_csv_name(name), table_name_from_file(name, prefix)).alias("table_name"),
+        F.when(name == F.lit(products_file), "products")
+        .when(route_order_files(name), "order")
+        .when(route_other_files(name), "other")
+        .alias("route"),
+    )
