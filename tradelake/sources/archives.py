@@ -1,13 +1,16 @@
 """Zip archives of CSV exports, read in parallel.
 
-Each archive is one row of a ``binaryFile`` scan; a task opens it in memory
-and streams every CSV member through Python's ``csv`` reader, emitting Arrow
-batches of bounded size.  Work therefore spreads over archives: many
-archives are read at once, and one table may be split over members of
-several archives, each with its own header.  The parsed records are staged
-once as Parquet (partitioned by table) in the session's shared work folder,
-so each lake table is written from the staged rows without unzipping again,
-and a lost executor only repeats its own archives.
+The archives are listed by a ``binaryFile`` scan that reads no content.  A
+first pass opens each archive's central directory (a few kilobytes at its
+end) and emits one row per CSV member; those rows are spread over tasks,
+and each task streams its member straight from storage through Python's
+``csv`` reader, emitting Arrow batches of bounded size.  No archive is ever
+held in memory whole, work spreads over members as well as archives, and one
+table may be split over members of several archives, each with its own
+header.  The parsed records are staged once as Parquet (partitioned by
+table) in the session's shared work folder, so each lake table is written
+from the staged rows without unzipping again, and a lost executor only
+repeats its own members.
 
 A corrupt archive or a ragged row fails the job.  Input archives are only
 read, never moved or deleted.
@@ -100,20 +103,66 @@ def _batch(archive: str, member: str, table: str, records) -> pa.RecordBatch:
     )
 
 
-def _unzip(prefix: str, batch_rows: int):
+def _open(uri: str):
+    """A seekable binary file for a path as Spark reports it (``file:``, ``hdfs://``, ``s3a://``...)."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        local = uri[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem().open_input_file(local)
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://"):]
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(path)
+
+
+_MEMBER_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("size", T.LongType()),
+    ]
+)
+
+
+def _list_members(prefix: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                archive = posixpath.basename(path)
-                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
+            rows = {"path": [], "member": [], "table_name": [], "size": []}
+            for path in batch.column("path").to_pylist():
+                with _open(path) as raw, zipfile.ZipFile(raw) as zf:
                     for info in zf.infolist():
                         name = posixpath.basename(info.filename)
                         if info.is_dir() or not name.endswith(".csv"):
                             continue
-                        table = table_name_from_file_py(name, prefix)
-                        yield from _member_records(archive, zf, info, table, batch_rows)
+                        rows["path"].append(path)
+                        rows["member"].append(info.filename)
+                        rows["table_name"].append(table_name_from_file_py(name, prefix))
+                        rows["size"].append(info.file_size)
+            yield pa.RecordBatch.from_pydict(
+                rows,
+                schema=pa.schema(
+                    [("path", pa.string()), ("member", pa.string()), ("table_name", pa.string()), ("size", pa.int64())]
+                ),
+            )
+
+    return run
+
+
+def _read_members(batch_rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, member, table in zip(
+                batch.column("path").to_pylist(),
+                batch.column("member").to_pylist(),
+                batch.column("table_name").to_pylist(),
+            ):
+                with _open(path) as raw, zipfile.ZipFile(raw) as zf:
+                    info = zf.getinfo(member)
+                    yield from _member_records(posixpath.basename(path), zf, info, table, batch_rows)
 
     return run
 
@@ -125,8 +174,13 @@ def archive_records(spark: SparkSession, folder: str, prefix: str, batch_rows: i
     ``table_name`` and ``record`` (column name -> text).
     """
     pickle_by_value(sys.modules[__name__], files)
-    archives = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.zip").select("path", "content")
-    return archives.mapInArrow(_unzip(prefix, batch_rows), RECORD_SCHEMA)
+    archives = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.zip").select("path")
+    members = archives.mapInArrow(_list_members(prefix), _MEMBER_SCHEMA)
+    # One member per task: members are what can be read in parallel.  The
+    # member list is tiny, so its partition count is fixed explicitly (a
+    # size-based coalesce would put every member into one task).
+    n = max(1, members.count())
+    return members.repartition(n).mapInArrow(_read_members(batch_rows), RECORD_SCHEMA)
 
 
 def ingest_archives(
