@@ -18,13 +18,15 @@ at any point, or on changed files, ends in the same state as one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators.quality import validate_sellers_performance
 from tradelake.plans import marts
 from tradelake.schemas import RAW_TABLES, WAREHOUSE_TABLES
 from tradelake.sources import catalog
 from tradelake.sources.catalog import JdbcTarget
-from tradelake.sources.landing import expect_files_landed
+from tradelake.functions.files import route_order_files
+from tradelake.sources.landing import expect_files_landed, landing_files
 from tradelake.sources.loaders import load_order_tables, load_other_tables, load_products
 
 
@@ -70,10 +72,22 @@ def build_analytical_tables(spark: SparkSession, lake: str, keep_existing: bool
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def load_landed_tables(spark: SparkSession, landing: str, lake: str, prefix: str) -> DataFrame:
-    """Run the three loaders; ``(table_name, row_count)`` of every table loaded."""
+def load_landed_tables(
+    spark: SparkSession, landing: str, lake: str, prefix: str, order_buckets: int | None = None
+) -> DataFrame:
+    """Run the three loaders; ``(table_name, row_count)`` of every table loaded.
+
+    The order-family tables are stored bucketed on ``order_id``, with
+    ``order_buckets`` buckets or, by default, a count sized from the landed
+    exports (about 256 MB of CSV per bucket), so the marts join them on the
+    order without shuffling.
+    """
+    if order_buckets is None:
+        landed = landing_files(spark, landing).where(route_order_files("file_name"))
+        total = landed.agg(F.sum("size_bytes")).first()[0] or 0
+        order_buckets = catalog.bucket_count(int(total))
     return (
-        load_order_tables(spark, landing, lake, prefix)
+        load_order_tables(spark, landing, lake, prefix, order_buckets)
         .unionByName(load_other_tables(spark, landing, lake, prefix))
         .unionByName(load_products(spark, landing, lake, prefix))
     )

@@ -130,6 +130,10 @@ MART_TABLES = (
     "order_items_detailed",
 )
 
+# Tables keyed by the purchase; the lake stores them bucketed on order_id so
+# the marts' joins on the order need no shuffle.
+ORDER_KEYED_TABLES = ("orders", "order_items", "order_payments", "order_reviews")
+
 # Exports whose text fields may hold line breaks.  Their files must be read
 # whole by one task each (``multiLine``); every other export is read in
 # byte-range splits, so one large file still spreads over many tasks.

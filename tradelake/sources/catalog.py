@@ -44,34 +44,48 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{_q(database)}.{_q(table)}")
 
 
-def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
+def replace_table(
+    df: DataFrame, database: str, table: str, buckets: tuple[str, int] | None = None
+) -> DataFrame:
     """Write ``df`` as ``database.table``, replacing earlier rows and schema.
 
     No index column is added and an empty frame leaves an empty table with
-    the frame's columns.  Returns the stored table.
+    the frame's columns.  ``buckets=(column, n)`` stores the rows
+    hash-bucketed and sorted on ``column``: tables bucketed alike on a join
+    key are later joined without shuffling either side.  Returns the stored
+    table.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", table_path(spark, database, table))
-        .saveAsTable(f"{_q(database)}.{_q(table)}")
-    )
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, database, table))
+    if buckets is not None:
+        column, n = buckets
+        writer = writer.bucketBy(n, column).sortBy(column)
+    writer.saveAsTable(f"{_q(database)}.{_q(table)}")
     return spark.table(f"{_q(database)}.{_q(table)}")
 
 
-def replace_table_counted(df: DataFrame, database: str, table: str) -> int:
+def replace_table_counted(
+    df: DataFrame, database: str, table: str, buckets: tuple[str, int] | None = None
+) -> int:
     """``replace_table`` that also returns the number of rows written.
 
     The rows are counted while they are written (an observed metric), so
     no second pass over the stored table is needed.
     """
     rows = Observation(f"rows_{table}")
-    replace_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), database, table)
+    replace_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), database, table, buckets)
     return int(rows.get["rows"])
 
 
+def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 * 1024 * 1024, limit: int = 16384) -> int:
+    """A power-of-two bucket count giving about ``bytes_per_bucket`` of input per bucket."""
+    n = 1
+    while n * bytes_per_bucket < total_bytes and n < limit:
+        n *= 2
+    return n
+
+
 def create_if_absent(df: DataFrame, database: str, table: str) -> DataFrame:
     """Write ``df`` as ``database.table`` only when that table does not exist.
 

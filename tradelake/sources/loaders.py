@@ -22,7 +22,7 @@ from tradelake.functions.files import (
     route_other_files,
     table_name_from_file,
 )
-from tradelake.schemas import MULTILINE_TABLES, PRODUCTS_RAW, RAW_SCHEMAS
+from tradelake.schemas import MULTILINE_TABLES, ORDER_KEYED_TABLES, PRODUCTS_RAW, RAW_SCHEMAS
 from tradelake.sources import catalog
 from tradelake.sources.csv import csv_scan
 from tradelake.sources.landing import landing_files
@@ -56,24 +56,35 @@ def load_files(
     lake: str,
     schemas: Mapping[str, T.StructType] = RAW_SCHEMAS,
     multi_line_tables=MULTILINE_TABLES,
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Replace one lake table per entry of ``files`` and report the rows written.
 
     Known tables get their schema's types; unknown ones stay all text.
     Tables whose text may span lines (and unknown tables) are read file by
-    file; the others are split into byte ranges across tasks.
+    file; the others are split into byte ranges across tasks.  With
+    ``order_buckets`` the tables keyed by the purchase are stored bucketed
+    on ``order_id``.
     """
     report = []
     for table, paths in sorted(files.items()):
         multi_line = table in multi_line_tables or table not in schemas
         rows = csv_scan(spark, paths, schemas.get(table), multi_line=multi_line)
-        report.append((table, catalog.replace_table_counted(rows, lake, table)))
+        buckets = ("order_id", order_buckets) if order_buckets and table in ORDER_KEYED_TABLES else None
+        report.append((table, catalog.replace_table_counted(rows, lake, table, buckets)))
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
-def load_order_tables(spark: SparkSession, landing: str, lake: str, prefix: str) -> DataFrame:
-    """Load every landed ``.csv`` whose name contains ``order`` (orders included)."""
-    return load_files(spark, routed_files(spark, landing, route_order_files("file_name"), prefix), lake)
+def load_order_tables(
+    spark: SparkSession, landing: str, lake: str, prefix: str, order_buckets: int | None = None
+) -> DataFrame:
+    """Load every landed ``.csv`` whose name contains ``order`` (orders included).
+
+    ``order_buckets`` stores the tables bucketed on ``order_id`` (see
+    ``catalog.bucket_count`` for a size-based choice).
+    """
+    files = routed_files(spark, landing, route_order_files("file_name"), prefix)
+    return load_files(spark, files, lake, order_buckets=order_buckets)
 
 
 def load_other_tables(spark: SparkSession, landing: str, lake: str, prefix: str) -> DataFrame:
