@@ -98,3 +98,20 @@ def test_build_keeps_existing_marts_when_asked(spark, tmp_path):
     rebuilt = dict(tuple(r) for r in build_analytical_tables(spark, lake).collect())
     assert rebuilt["paid_orders"] == 6
     assert "order_id" in catalog.read_table(spark, lake, "paid_orders").columns
+
+
+def test_bucketed_lake_gives_the_same_marts(spark, tmp_path):
+    from tests.compare import spark_rows
+    from tradelake.plans.etl import _mart_builders, load_landed_tables
+
+    landing = str(tmp_path / "landing")
+    write_landing(landing)
+    plain, _ = _dbs(spark, tmp_path, "plain")
+    bucketed, _ = _dbs(spark, tmp_path, "bucketed")
+    load_landed_tables(spark, landing, plain, PREFIX, order_buckets=1).collect()
+    load_landed_tables(spark, landing, bucketed, PREFIX, order_buckets=4).collect()
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {bucketed}.order_items").collect()}
+    assert details.get("Num Buckets") == "4" and "order_id" in details.get("Bucket Columns", "")
+    expected, actual = _mart_builders(spark, plain), _mart_builders(spark, bucketed)
+    for name in expected:
+        assert spark_rows(actual[name]()) == spark_rows(expected[name]()), name
