@@ -73,6 +73,15 @@ def test_failed_check_publishes_nothing(spark, tmp_path):
     with pytest.raises(JobFailed):
         run_etl(spark, landing, lake, PREFIX, wh)
     assert spark.sql(f"SHOW TABLES IN {wh}").count() == 0
+    # After a good run, a failing run leaves the published tables as they were.
+    write_landing(landing)
+    run_etl(spark, landing, lake, PREFIX, wh)
+    before = {t: catalog.read_table(spark, wh, t).count() for t in ("order_reviews", "sellers_performance")}
+    write_landing(landing, {"order_reviews": bad_reviews, "orders": orders})
+    with pytest.raises(JobFailed, match="checks"):
+        run_etl(spark, landing, lake, PREFIX, wh)
+    after = {t: catalog.read_table(spark, wh, t).count() for t in ("order_reviews", "sellers_performance")}
+    assert after == before
 
 
 def test_missing_export_stops_the_job(spark, tmp_path):
