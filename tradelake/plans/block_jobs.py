@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.status import is_canceled, is_delivered
+from tradelake.functions.status import is_canceled, is_delivered, is_kept
 from tradelake.operators.totals import order_seller_totals, seller_category_rank
 from tradelake.sources.snapshot import clean_products, read_table, read_tables
 
@@ -76,3 +76,105 @@ def last_approval_per_customer_job(spark: SparkSession, folder: str) -> DataFram
     """Per buyer record with orders: the latest approval time of its orders (null if none approved)."""
     orders = read_table(spark, folder, "orders")
     return orders.groupBy("customer_id").agg(F.max("order_approved_at").alias("last_order_date"))
+
+
+def order_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The order columns the marts carry: id, buyer record and the five times, renamed for reading."""
+    orders = read_table(spark, folder, "orders")
+    return orders.select(
+        "order_id",
+        "customer_id",
+        F.col("order_purchase_timestamp").alias("purchased_at"),
+        F.col("order_approved_at").alias("approved_at"),
+        F.col("order_delivered_carrier_date").alias("handed_to_carrier_at"),
+        F.col("order_delivered_customer_date").alias("delivered_at"),
+        F.col("order_estimated_delivery_date").alias("promised_for"),
+    )
+
+
+def approved_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payment was approved (approval time present); the filter reaches the scan."""
+    orders = read_table(spark, folder, "orders")
+    return orders.where(F.col("order_approved_at").isNotNull()).select("order_id", "customer_id", "order_approved_at")
+
+
+def delivered_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status equals 'delivered' in any case (a trailing space makes it another status)."""
+    orders = read_table(spark, folder, "orders")
+    return orders.where(is_delivered("order_status")).select("order_id", "order_status")
+
+
+def canceled_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status contains 'cancel' in any case ('canceled', 'Cancelled'); null status never matches."""
+    orders = read_table(spark, folder, "orders")
+    return orders.where(is_canceled("order_status")).select("order_id", "order_status")
+
+
+def order_status_flags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the value each status test yields: delivered order ids, cancelled order ids, kept status."""
+    orders = read_table(spark, folder, "orders")
+    return orders.select(
+        "order_id",
+        "order_status",
+        F.when(is_delivered("order_status"), F.col("order_id")).alias("delivered_order"),
+        F.when(is_canceled("order_status"), F.col("order_id")).alias("canceled_order"),
+        F.when(is_kept("order_status"), F.lit("kept")).otherwise(F.lit("left_out")).alias("sales_status"),
+    )
+
+
+def order_totals_with_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-and-seller totals with their order's purchase time; the header's own id stays visible (null when absent)."""
+    items, orders = read_tables(spark, folder, "order_items", "orders")
+    headers = orders.select(F.col("order_id").alias("header_order_id"), "order_purchase_timestamp")
+    totals = order_seller_totals(items)
+    return totals.join(headers, F.col("order_id") == F.col("header_order_id"), "left")
+
+
+def customer_lifetime_value_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer record of customers: the price sum of its orders' lines, null when it has none."""
+    customers, orders, items = read_tables(spark, folder, "customers", "orders", "order_items")
+    per_order = items.groupBy(F.col("order_id").alias("_line_order")).agg(F.sum("price").alias("_price"))
+    per_customer = (
+        orders.select(F.col("order_id").alias("_order"), F.col("customer_id").alias("_order_customer"))
+        .join(per_order, F.col("_order") == F.col("_line_order"))
+        .groupBy("_order_customer")
+        .agg(F.sum("_price").cast("decimal(22,2)").alias("ltv"))
+    )
+    return (
+        customers.select("customer_id")
+        .distinct()
+        .join(per_customer, F.col("customer_id") == F.col("_order_customer"), "left")
+        .select("customer_id", "ltv")
+    )
+
+
+def seller_kept_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller with lines: the price sum over lines of known, non-cancelled orders, null when there are none."""
+    items, orders = read_tables(spark, folder, "order_items", "orders")
+    kept = orders.select(F.col("order_id").alias("_order"), is_kept("order_status").alias("_kept"))
+    lines = items.select("seller_id", "order_id", "price").join(kept, F.col("order_id") == F.col("_order"), "left")
+    return lines.groupBy("seller_id").agg(
+        F.sum(F.when(F.col("_kept"), F.col("price"))).cast("decimal(22,2)").alias("seller_sold_amount")
+    )
+
+
+def seller_mean_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller with lines: mean line price and mean review score of its matched orders' reviews."""
+    items, orders, reviews = read_tables(spark, folder, "order_items", "orders", "order_reviews")
+    prices = items.groupBy("seller_id").agg(
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_item_sold_price")
+    )
+    pairs = (
+        items.select(F.col("seller_id").alias("_seller"), "order_id")
+        .distinct()
+        .join(orders.select(F.col("order_id").alias("_order")), F.col("order_id") == F.col("_order"))
+    )
+    scores = (
+        pairs.join(reviews.select(F.col("order_id").alias("_rev_order"), "review_score"),
+                   F.col("_order") == F.col("_rev_order"))
+        .groupBy("_seller")
+        .agg(F.avg("review_score").alias("avg_review_score"))
+    )
+    return prices.join(scores, F.col("seller_id") == F.col("_seller"), "left").select(
+        "seller_id", "avg_item_sold_price", "avg_review_score"
+    )
