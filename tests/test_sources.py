@@ -7,6 +7,8 @@ import os
 import zipfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tradelake.functions.files import table_name_from_file_py
@@ -214,3 +216,29 @@ def test_table_scan_reads_every_row_once(spark, tmp_path):
     scanned = catalog.table_scan(spark, "t", database=lake)
     assert scanned.count() == 201
     assert scanned.agg(F.sum("id")).first()[0] == sum(r[0] for r in rows)
+
+
+TEXT = st.text(
+    alphabet=st.sampled_from(list('ab ,"\r\n\tçã😀;\'x1')), min_size=0, max_size=25
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=12))
+def test_csv_round_trip_of_awkward_text(spark, tmp_path_factory, rows):
+    """Text with quotes, separators, CR LF, lone CR or LF, tabs and emoji comes back byte for byte."""
+    import csv as pycsv
+
+    from pyspark.sql import types as T
+
+    folder = tmp_path_factory.mktemp("awkward")
+    path = str(folder / "t.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        w = pycsv.writer(f, lineterminator="\r\n")
+        w.writerow(["id", "a", "b"])
+        for i, (a, b) in enumerate(rows):
+            w.writerow([i, a, b])
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("a", T.StringType()),
+                           T.StructField("b", T.StringType())])
+    got = sorted((r["id"], r["a"], r["b"]) for r in csv_scan(spark, path, schema).collect())
+    assert got == [(i, a, b) for i, (a, b) in enumerate(rows)]
