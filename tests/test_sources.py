@@ -242,3 +242,27 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path_factory, rows):
                            T.StructField("b", T.StringType())])
     got = sorted((r["id"], r["a"], r["b"]) for r in csv_scan(spark, path, schema).collect())
     assert got == [(i, a, b) for i, (a, b) in enumerate(rows)]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=10))
+def test_archive_matches_csv_on_awkward_text(spark, tmp_path_factory, rows):
+    import csv as pycsv
+    import io as pyio
+    import uuid
+
+    buf = pyio.StringIO()
+    w = pycsv.writer(buf, lineterminator="\r\n")
+    w.writerow(["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"])
+    for i, (a, b) in enumerate(rows):
+        w.writerow([f"s{i}", "01001", a, b])
+    data = buf.getvalue().encode("utf-8")
+    folder = tmp_path_factory.mktemp("zips")
+    _zip(str(folder / "in" / "a.zip"), {f"{PREFIX}_sellers_dataset.csv": data})
+    plain = _write(str(folder / "plain.csv"), data)
+    lake = f"lake_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_database(spark, lake, str(folder / "lake"))
+    ingest_archives(spark, str(folder / "in"), lake, PREFIX)
+    got = sorted(tuple(r) for r in catalog.read_table(spark, lake, "sellers").collect())
+    expected = sorted(tuple(r) for r in csv_scan(spark, plain, catalog.read_table(spark, lake, "sellers").schema).collect())
+    assert got == expected == sorted((f"s{i}", "01001", a, b) for i, (a, b) in enumerate(rows))
