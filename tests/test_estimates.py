@@ -104,3 +104,16 @@ def test_customer_segments_cover_every_buyer(spark, folder):
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     silhouette = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(scaled)
     assert silhouette > 0.2
+
+
+def test_saved_segment_model_assigns_the_same_segments(spark, folder, tmp_path):
+    from tradelake.plans.segments import assign_segments, customer_segments
+    from tradelake.sources.snapshot import read_tables
+
+    customers, orders, items, reviews = read_tables(spark, folder, "customers", "orders", "order_items", "order_reviews")
+    path = str(tmp_path / "segments-model")
+    trained = customer_segments(customers, orders, items, reviews, model_path=path)
+    assigned = assign_segments(path, customers, orders, items, reviews)
+    a = {r["customer_unique_id"]: r["segment"] for r in trained.collect()}
+    b = {r["customer_unique_id"]: r["segment"] for r in assigned.collect()}
+    assert a == b

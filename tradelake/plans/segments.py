@@ -10,7 +10,7 @@ trains over the distributed feature table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -67,8 +67,14 @@ def customer_segments(
     reviews: DataFrame,
     k: int = 5,
     seed: int = 42,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Each buying person's segment (0..k-1) with the features it was assigned from."""
+    """Each buying person's segment (0..k-1) with the features it was assigned from.
+
+    With ``model_path`` the fitted pipeline (imputer, scaler, k-means) is
+    saved there, so later data can be assigned with ``assign_segments``
+    without retraining.
+    """
     # Training passes over the features many times; a reliable checkpoint in
     # the shared work folder cuts their lineage, so a lost executor costs a
     # re-read of the checkpoint rather than a rerun of the joins.
@@ -83,4 +89,15 @@ def customer_segments(
         ]
     )
     model = pipeline.fit(features)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model.transform(features).select("customer_unique_id", F.col("segment").cast("int"), *FEATURES)
+
+
+def assign_segments(
+    model_path: str, customers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Segments of the current buyers from a pipeline saved by ``customer_segments``."""
+    model = PipelineModel.load(model_path)
+    features = person_features(customers, orders, items, reviews)
     return model.transform(features).select("customer_unique_id", F.col("segment").cast("int"), *FEATURES)
