@@ -8,8 +8,7 @@ import re
 
 import pytest
 
-from tradelake.plans import mart_jobs, report_jobs
-from tradelake.plans import marts
+from tradelake.plans import block_jobs, mart_jobs, marts, report_jobs
 from tradelake.sources.snapshot import clean_products, read_tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -87,15 +86,17 @@ def test_marts_have_clean_plans(spark, folder, shuffle_joins):
 
 
 REPORTS = [
-    n[: -len("_job")]
-    for n in dir(report_jobs)
+    (module, n)
+    for module in (report_jobs, block_jobs)
+    for n in dir(module)
     if n.endswith("_job") and n not in ("customer_segments_job", "approx_top_products_job")
 ]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_have_clean_plans(spark, folder, shuffle_joins, name):
-    df = getattr(report_jobs, f"{name}_job")(spark, folder)
+@pytest.mark.parametrize("module,job", REPORTS, ids=[n for _, n in REPORTS])
+def test_reports_have_clean_plans(spark, folder, shuffle_joins, module, job):
+    name = job[: -len("_job")]
+    df = getattr(module, job)(spark, folder)
     plan = _plan(df)
     if name == "top_sellers_by_revenue":
         # The ranking window runs over the ten rows kept by the limit only.
