@@ -223,8 +223,10 @@ def publish_tables(
         try:
             source = read_table(spark, lake, name)
             if jdbc is not None:
-                jdbc_replace(source, jdbc, name)
-                count = jdbc_scan(spark, jdbc, name).count()
+                # Rows are counted while they are written; no second scan over JDBC.
+                rows = Observation(f"rows_{name}")
+                jdbc_replace(source.observe(rows, F.count(F.lit(1)).alias("rows")), jdbc, name)
+                count = int(rows.get["rows"])
             else:
                 count = replace_table_counted(source, warehouse, name)
             report.append((name, "ok", int(count), None))
