@@ -266,3 +266,23 @@ def test_archive_matches_csv_on_awkward_text(spark, tmp_path_factory, rows):
     got = sorted(tuple(r) for r in catalog.read_table(spark, lake, "sellers").collect())
     expected = sorted(tuple(r) for r in csv_scan(spark, plain, catalog.read_table(spark, lake, "sellers").schema).collect())
     assert got == expected == sorted((f"s{i}", "01001", a, b) for i, (a, b) in enumerate(rows))
+
+
+def test_route_landing_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    for name in ["src_orders_dataset.csv", "src_order_items_dataset.csv", "src_customers_dataset.csv",
+                 "src_products_dataset.csv", "src_geolocation_dataset.csv", "A.CSV", "notes.txt"]:
+        _write(str(folder / name), b"x\r\n1\r\n")
+    got = {
+        r["file_name"]: (r["table_name"], r["route"])
+        for r in landing.route_landing_files(spark, str(folder), PREFIX, loaders.products_file_name(PREFIX)).collect()
+    }
+    assert got == {
+        "src_orders_dataset.csv": ("orders", "order"),
+        "src_order_items_dataset.csv": ("order_items", "order"),
+        "src_customers_dataset.csv": ("customers", "other"),
+        "src_products_dataset.csv": ("products", "products"),
+        "src_geolocation_dataset.csv": ("geolocation", None),
+        "A.CSV": (None, None),
+        "notes.txt": (None, None),
+    }
