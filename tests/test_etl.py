@@ -124,3 +124,14 @@ def test_bucketed_lake_gives_the_same_marts(spark, tmp_path):
     expected, actual = _mart_builders(spark, plain), _mart_builders(spark, bucketed)
     for name in expected:
         assert spark_rows(actual[name]()) == spark_rows(expected[name]()), name
+
+
+def test_command_line_runs_the_job(spark, tmp_path):
+    from tradelake.__main__ import main
+
+    landing = str(tmp_path / "landing")
+    write_landing(landing)
+    args = ["etl", "--landing", landing, "--lake", "cli_lake", "--warehouse", "cli_wh", "--prefix", PREFIX,
+            "--lake-location", str(tmp_path / "cli_lake"), "--warehouse-location", str(tmp_path / "cli_wh")]
+    assert main(args) == 0
+    assert catalog.read_table(spark, "cli_wh", "order_reviews").count() == len(REVIEWS)
