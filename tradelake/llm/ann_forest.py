@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by cosine, with a forest of hash-prefix trees.
 
 Every tree gives each vector a long hash string.  Its letters are the
-directions (positive or negative axes) that lie nearest to the vector after random
-rotations, so near vectors share long prefixes.  A tree is the sorted array of
+directions (or their opposites) out of a random set that lie nearest to the vector, so near vectors share long prefixes.  A tree is the sorted array of
 its strings, and the vectors below a prefix are one range of it.
 
 A query goes down all trees to the longest prefix length at which the
@@ -23,15 +22,17 @@ from pyspark.sql import functions as F
 from tradelake.llm.common import by_runs, staged
 from tradelake.llm.vectors import finite, matrix, packed, per_batch, unpacked
 
-TREES = 16
+TREES = 28
 LETTERS = 3
-MIN_CANDIDATES = 1_500
+#: Random directions each letter chooses from; a letter is one of twice as many.
+DIRECTIONS = 32
+MIN_CANDIDATES = 5_000
 #: Vectors that one task scores at once; ranges with more are cut into chunks.
 CHUNK = 8_192
 _BITS = 16
 
 
-def _hash_strings(trees: int, seed: int):
+def _hash_strings(trees: int, seed: int, kind: type):
     """Per vector and tree: LETTERS letters of 16 bits each, the first one highest."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -41,12 +42,12 @@ def _hash_strings(trees: int, seed: int):
         strings = np.zeros((len(rows), trees), np.int64)
         for tree in range(trees):
             for _ in range(LETTERS):
-                turned = unit @ rng.standard_normal((rows.shape[1], min(rows.shape[1], 1 << (_BITS - 2))))
+                turned = unit @ rng.standard_normal((rows.shape[1], DIRECTIONS))
                 axis = np.abs(turned).argmax(axis=1)
                 letter = 2 * axis + (turned[np.arange(len(rows)), axis] < 0)
                 strings[:, tree] = (strings[:, tree] << _BITS) | letter
         offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * trees)
-        columns = [batch.column("id"), batch.column("is_query"), packed(rows), pa.ListArray.from_arrays(offsets, pa.array(strings.reshape(-1)))]
+        columns = [batch.column("id"), batch.column("is_query"), packed(rows.astype(kind)), pa.ListArray.from_arrays(offsets, pa.array(strings.reshape(-1)))]
         return pa.RecordBatch.from_arrays(columns, names=["id", "is_query", "vector", "strings"])
 
     return work
@@ -56,14 +57,14 @@ def _prefix(string: Column, length: int) -> Column:
     return F.shiftright(string, _BITS * (LETTERS - length))
 
 
-def _score(k: int):
+def _score(k: int, kind: type):
     """The ``k`` nearest of each query among the vectors of one chunk that share its prefix."""
 
     def work(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         length = rows["length"].to_numpy()
         if (length < 0).all() or (length >= 0).all():
             return
-        ids, strings, vectors = rows["id"].to_numpy(), rows["string"].to_numpy(), unpacked(rows["vector"], np.float64)
+        ids, strings, vectors = rows["id"].to_numpy(), rows["string"].to_numpy(), unpacked(rows["vector"], kind).astype(np.float64)
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         items = np.flatnonzero(length < 0)
         items = items[np.argsort(strings[items], kind="stable")]
@@ -100,7 +101,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), is_query.alias("is_query"), F.col(vector_col).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & finite(F.col("vector"))).where(F.exists("vector", lambda x: x != 0))
-    hashed = staged(per_batch(rows, _hash_strings(trees, seed), "id long, is_query boolean, vector binary, strings array<long>"))
+    kind = np.float32 if rows.schema["vector"].dataType.elementType.typeName() == "float" else np.float64
+    hashed = staged(per_batch(rows, _hash_strings(trees, seed, kind), "id long, is_query boolean, vector binary, strings array<long>"))
     strings = hashed.select("id", "is_query", F.posexplode("strings").alias("tree", "string"))
 
     # How many vectors share each prefix of the queries, over all trees.
@@ -122,7 +124,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     below = queries.where("length > 0").join(chunks, ["tree", "letter"])
     root = queries.where("length = 0 and tree = 0").drop("letter", "tree").join(chunks.where("tree = 0"))
     asked = below.unionByName(root.select(below.columns)).withColumn("chunk", every).select(unit, "id", "string", "vector", "length")
-    found = items.unionByName(asked).repartition("unit").sortWithinPartitions("unit").mapInArrow(_score(k), "query_id long, id long, score double")
+    found = items.unionByName(asked).repartition("unit").sortWithinPartitions("unit").mapInArrow(_score(k, kind), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return found.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import by_runs, connected_components, staged
@@ -145,6 +145,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document left of each near-duplicate group, and one row of each id.
+
+    Rows without an id all stay.
+    """
+    copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
+    rows = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
+    rest = docs.join(copies, id_col, "left_anti").withColumn("_copy", rows)
+    return rest.where((F.col("_copy") == 1) | F.col(id_col).isNull()).select(docs.columns)
+
+
 def _confirmed(texts: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the sets of each candidate group whose full shingle sets are similar enough."""
     members = candidates.select(F.col("node").alias("set_id"), F.col("component").alias("group"))

@@ -56,36 +56,34 @@ def _double_array(entries: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np
                 nodes.append({})
             node = nodes[node][c]
         ends[node] = number
-    size = 2 * len(nodes) + 1024
+    # Nodes with many children take the first places where all of them fit; single children fill the gaps.
+    taken = bytearray(4 * len(nodes) + 1024)
+    taken[0] = 1
+    slot, offset = [0] * len(nodes), [0] * len(nodes)
+    front, gap = 1, 1
+    for node in sorted(range(len(nodes)), key=lambda n: -len(nodes[n])):
+        codes = list(nodes[node])
+        if len(codes) > 1:
+            tries, start = 0, max(1, front - min(codes))
+            while any(taken[start + c] for c in codes):
+                start, tries = start + 1, tries + 1
+            if tries > 64:
+                front = start + min(codes)
+        elif codes:
+            gap = taken.index(0, max(gap, codes[0] + 1) if gap <= codes[0] else gap)
+            start = gap - codes[0]
+        else:
+            break
+        offset[node] = start
+        for c, child in nodes[node].items():
+            taken[start + c], slot[child] = 1, start + c
+    size = max(slot) + 512
     base, check, piece_at = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    taken = np.zeros(size, bool)
-    taken[0] = True
-    state, first = {0: 0}, 1
     for node, children in enumerate(nodes):
-        s = state[node]
-        piece_at[s] = ends.get(node, -1)
-        if not children:
-            continue
-        codes = np.fromiter(children, np.int64)
-        while taken[first]:
-            first += 1
-        start = max(1, first - int(codes.min()))
-        width = 64
-        while True:  # the first place where all children fit
-            starts = np.arange(start, start + width)
-            if starts[-1] + 256 >= len(taken):
-                grow = len(taken)
-                base, piece_at = np.pad(base, (0, grow)), np.pad(piece_at, (0, grow), constant_values=-1)
-                check, taken = np.pad(check, (0, grow), constant_values=-1), np.pad(taken, (0, grow))
-            free = ~taken[starts[:, None] + codes].any(axis=1)
-            if free.any():
-                b = int(starts[free.argmax()])
-                break
-            start, width = start + width, 2 * width
-        base[s] = b
-        for c, child in children.items():
-            taken[b + c], check[b + c], state[child] = True, s, b + c
-    return np.pad(base, (0, 256)), np.pad(check, (0, 256), constant_values=-1), piece_at
+        base[slot[node]], piece_at[slot[node]] = offset[node], ends.get(node, -1)
+        for child in children.values():
+            check[slot[child]] = slot[node]
+    return base, check, piece_at
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
