@@ -53,8 +53,10 @@ def _misra_gries(column: str, capacity: int):
             for item, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
                 counters[item] = counters.get(item, 0) + n
             if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
+                # The most frequent stay, even with nothing left of their counts, so there is always a ranking.
+                first = sorted(counters.items(), key=lambda kc: (-kc[1], kc[0]))
+                cut = first[capacity][1]
+                counters = {k: c - cut for k, c in first[:capacity]}
         yield pa.RecordBatch.from_pydict(
             {"item": list(counters), "estimate": list(counters.values())},
             schema=pa.schema([("item", pa.string()), ("estimate", pa.int64())]),

@@ -55,6 +55,15 @@ def replace_table(
     key are later joined without shuffling either side.  Returns the stored
     table.
     """
+    return _write_table(_by_bucket(df, buckets), database, table, buckets)
+
+
+def _by_bucket(df: DataFrame, buckets: tuple[str, int] | None) -> DataFrame:
+    """One task per bucket, so that every bucket becomes one file."""
+    return df if buckets is None else df.repartition(buckets[1], buckets[0])
+
+
+def _write_table(df: DataFrame, database: str, table: str, buckets: tuple[str, int] | None) -> DataFrame:
     spark = df.sparkSession
     ensure_database(spark, database)
     writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, database, table))
@@ -74,14 +83,15 @@ def replace_table_counted(
     no second pass over the stored table is needed.
     """
     rows = Observation(f"rows_{table}")
-    replace_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), database, table, buckets)
+    counted = _by_bucket(df, buckets).observe(rows, F.count(F.lit(1)).alias("rows"))
+    _write_table(counted, database, table, buckets)
     return int(rows.get["rows"])
 
 
-def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 * 1024 * 1024, limit: int = 16384) -> int:
+def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 * 1024 * 1024) -> int:
     """A power-of-two bucket count giving about ``bytes_per_bucket`` of input per bucket."""
     n = 1
-    while n * bytes_per_bucket < total_bytes and n < limit:
+    while n * bytes_per_bucket < total_bytes:
         n *= 2
     return n
 
