@@ -122,6 +122,8 @@ def segment(words: list[str], v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     encoded = [w.encode() for w in words]
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
     text = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+    if not len(text):
+        return np.zeros(0, np.int32), lengths
     ends = np.cumsum(lengths)
     starts = ends - lengths
     word_end = np.repeat(ends, lengths)
