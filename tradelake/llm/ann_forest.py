@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, with a forest of hash-prefix trees.
 
 Every tree gives each vector a long hash string.  Its letters are the
-directions (or their opposites) out of a random set that lie nearest to the vector, so near vectors share long prefixes.  A tree is the sorted array of
+directions (or their opposites) out of a random set that lie nearest to the
+vector, so near vectors share long prefixes.  A tree is the sorted array of
 its strings, and the vectors below a prefix are one range of it.
 
 A query goes down all trees to the longest prefix length at which the
@@ -24,7 +25,7 @@ from tradelake.llm.vectors import finite, matrix, packed, per_batch, unpacked
 
 TREES = 28
 LETTERS = 3
-#: Random directions each letter chooses from; a letter is one of twice as many.
+#: Random directions that each letter is chosen from.
 DIRECTIONS = 32
 MIN_CANDIDATES = 5_000
 #: Vectors that one task scores at once; ranges with more are cut into chunks.
@@ -122,7 +123,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     queries = letters.where("is_query").join(depth, "id", "left").withColumn("length", F.coalesce("length", F.lit(0)))
     below = queries.where("length > 0").join(chunks, ["tree", "letter"])
-    root = queries.where("length = 0 and tree = 0").drop("letter", "tree").join(chunks.where("tree = 0"))
+    # The root's ranges are those of the first tree's letters, of which there are at most twice DIRECTIONS.
+    ranges = [F.struct(F.lit(r.letter).alias("letter"), F.lit(r.chunks).alias("chunks")) for r in chunks.where("tree = 0").collect()]
+    root = queries.where("length = 0 and tree = 0").drop("letter")
+    root = root.withColumn("range", F.explode(F.array(*ranges))).select("*", "range.*") if ranges else below
     asked = below.unionByName(root.select(below.columns)).withColumn("chunk", every).select(unit, "id", "string", "vector", "length")
     found = items.unionByName(asked).repartition("unit").sortWithinPartitions("unit").mapInArrow(_score(k, kind), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -161,15 +161,26 @@ def assemble(records: DataFrame) -> DataFrame:
     A capture without a request or metadata has nulls there; records that name
     no capture in ``records`` are left out.
     """
-    parts = [F.col(c) for c in ("record_id", "target_uri", "fields")]
-    join = lambda kind: records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("_id"), F.struct(*parts).alias(kind))
-    replies = records.where(F.col("type").isin("response", "revisit"))
-    reply = F.struct("type", "target_uri", "payload_digest", "payload_bytes", "payload").alias("reply")
-    return (
-        replies.select(F.col("record_id").alias("_id"), reply)
-        .join(join("request"), "_id", "left").join(join("metadata"), "_id", "left").withColumnRenamed("_id", "capture_id")
+    # All records of a capture agree in this id, so one grouping joins them in one pass over the archives.
+    # Columns are gathered one by one: those that the caller doesn't use, such as payloads, aren't shuffled.
+    def of(kinds: list[str], column: str) -> Column:
+        return F.any_value(F.when(F.col("type").isin(kinds), F.col(column)), F.lit(True)).alias(f"{kinds[0]}_{column}")
+
+    named = ["record_id", "target_uri", "fields"]
+    replied = ["type", "target_uri", "payload_digest", "payload_bytes", "payload"]
+    wanted = [(["response", "revisit"], "reply", replied), (["request"], "request", named), (["metadata"], "metadata", named)]
+    captures = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+        *[of(kinds, column) for kinds, _, columns in wanted for column in columns]
     )
 
+    def part(kinds: list[str], name: str, columns: list[str]) -> Column:
+        whole = F.struct(*[F.col(f"{kinds[0]}_{c}").alias(c) for c in columns])
+        if name == "reply":  # every capture has one; a condition would keep unused payloads from being left out
+            return whole.alias(name)
+        return F.when(F.col(f"{kinds[0]}_{columns[0]}").isNotNull(), whole).alias(name)
+
+    return captures.where("response_type is not null").select("capture_id", *[part(*w) for w in wanted])
+
 
 def capture_report(captures: DataFrame) -> DataFrame:
     """Per page: the size and digest of its full payload, and what it revisits."""
