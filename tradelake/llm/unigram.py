@@ -26,7 +26,7 @@ _WORD = re.compile(" *[^ ]+| +")
 _UNKNOWN_PENALTY = 10.0
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 500_000
 
 
 @dataclass
