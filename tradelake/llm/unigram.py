@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -194,8 +193,9 @@ def encode(texts: list[str | None], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
         own = _WORD.findall(" " + text.replace(MARKER, " ")) if text else []
         words += own
         counts.append(len(own))
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    ids, sizes = segment([w.replace(" ", MARKER) for w in distinct], v)
+    numbers: dict[str, int] = {}
+    codes = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+    ids, sizes = segment([w.replace(" ", MARKER) for w in numbers], v)
     lengths = sizes[codes]
     firsts = (np.cumsum(sizes) - sizes)[codes]
     out = ids[np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())]
