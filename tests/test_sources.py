@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tradelake.functions.files import table_name_from_file_py
-from tradelake.schemas import CUSTOMERS, ORDER_REVIEWS
+from tradelake.schemas import CUSTOMERS, ORDER_REVIEWS, SELLERS
 from tradelake.sources import catalog, landing, loaders
 from tradelake.sources.archives import ingest_archives
 from tradelake.sources.csv import csv_scan
@@ -70,6 +70,30 @@ def test_csv_scan_fails_on_ragged_rows(spark, tmp_path, line):
         csv_scan(spark, path, ORDER_REVIEWS).collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_scan_refuses_what_it_would_misread(spark, tmp_path, multi_line):
+    head = b"seller_id,seller_zip_code_prefix,seller_city,seller_state\r\n"
+    ragged = _write(str(tmp_path / "ragged.csv"), head + b"s1,01001,one,AA\r\ns2,02002\r\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, ragged, SELLERS, multi_line=multi_line).count()
+    with pytest.raises(Exception):
+        csv_scan(spark, ragged, SELLERS, multi_line=multi_line).select("seller_id").collect()
+    plain = _write(str(tmp_path / "a.csv"), head + b"s1,01001,one,AA\r\n")
+    swapped = _write(str(tmp_path / "b.csv"), b"seller_id,seller_city,seller_zip_code_prefix,seller_state\r\ns2,two,02002,BB\r\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, [plain, swapped], SELLERS, multi_line=multi_line).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_csv_scan_takes_both_line_ends(spark, tmp_path, end, multi_line):
+    head = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+    marked = _write(str(tmp_path / "a.csv"), end.join(["\ufeff" + head, "s1,01001,one,AA", ""]).encode())
+    plain = _write(str(tmp_path / "b.csv"), end.join([head, 's2,02002,"two, too",', ""]).encode())
+    rows = csv_scan(spark, [marked, plain], SELLERS, multi_line=multi_line).collect()
+    assert sorted(tuple(r) for r in rows) == [("s1", "01001", "one", "AA"), ("s2", "02002", "two, too", "")]
+
+
 def test_table_names_and_routes(spark):
     names = [
         "src_customers_dataset.csv", "src_sellers_dataset.csv", "src_order_reviews_dataset.csv",
@@ -198,6 +222,31 @@ def test_archives_match_plain_csv(spark, tmp_path):
     assert os.path.exists(folder / "a.zip") and os.path.exists(folder / "b.zip")
 
 
+def test_archives_load_like_the_loaders(spark, tmp_path):
+    """A member with only a header, product measures, a column of its own and a very long text."""
+    measures = ["name_lenght", "description_lenght", "photos_qty", "weight_g", "length_cm", "height_cm", "width_cm"]
+    head = ",".join(["product_id", "product_category_name", *[f"product_{m}" for m in measures]])
+    files = {
+        "src_products_dataset.csv": f'{head}\r\np1,,12, 12 ,1e3,n/a,"1,5",NaN,40\r\n',
+        "src_sellers_dataset.csv": "seller_id,seller_zip_code_prefix,seller_city,seller_state\r\n",
+        "src_customers_dataset.csv": "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,"
+                                     f"customer_state,note\r\nc1,u1,01001,{'x' * 200_000},AA,kept\r\n",
+    }
+    data = {name: text.encode() for name, text in files.items()}
+    _zip(str(tmp_path / "zips" / "a.zip"), data)
+    for name, content in data.items():
+        _write(str(tmp_path / "plain" / name), content)
+    for lake in ("lake_zipped", "lake_plain"):
+        catalog.ensure_database(spark, lake, str(tmp_path / lake))
+    report = {r["table_name"]: r["row_count"] for r in ingest_archives(spark, str(tmp_path / "zips"), "lake_zipped", PREFIX).collect()}
+    assert report == {"products": 1, "sellers": 0, "customers": 1}
+    loaders.load_other_tables(spark, str(tmp_path / "plain"), "lake_plain", PREFIX)
+    loaders.load_products(spark, str(tmp_path / "plain"), "lake_plain", PREFIX)
+    for table in report:
+        zipped, plain = (catalog.read_table(spark, lake, table) for lake in ("lake_zipped", "lake_plain"))
+        assert zipped.schema == plain.schema and zipped.collect() == plain.collect()
+
+
 def test_corrupt_archive_fails(spark, tmp_path):
     folder = tmp_path / "bad"
     _write(str(folder / "broken.zip"), b"PK\x03\x04 not really a zip archive")

@@ -12,7 +12,9 @@ table) in the session's shared work folder, so each lake table is written
 from the staged rows without unzipping again, and a lost executor only
 repeats its own members.
 
-A corrupt archive or a ragged row fails the job.  Input archives are only
+Records are typed as the loaders type plain exports.  A member with only a
+header counts 0 rows, and its table is written empty if no other member has
+rows.  A corrupt archive or a ragged row fails the job.  Input archives are only
 read, never moved or deleted.
 """
 
@@ -36,12 +38,14 @@ from tradelake.schemas import RAW_SCHEMAS
 from tradelake.session import fresh_folder, pickle_by_value
 from tradelake.sources import catalog
 from tradelake.sources.csv import typed
+from tradelake.sources.snapshot import lake_rows
 
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
         T.StructField("member", T.StringType()),
         T.StructField("table_name", T.StringType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("record", T.MapType(T.StringType(), T.StringType())),
     ]
 )
@@ -51,6 +55,7 @@ _ARROW_SCHEMA = pa.schema(
         ("archive", pa.string()),
         ("member", pa.string()),
         ("table_name", pa.string()),
+        ("header", pa.list_(pa.string())),
         ("record", pa.map_(pa.string(), pa.string())),
     ]
 )
@@ -68,11 +73,11 @@ ARCHIVE_REPORT = T.StructType(
 def _member_records(
     archive: str, zf: zipfile.ZipFile, info: zipfile.ZipInfo, table: str, batch_rows: int
 ) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)  # Python's default refuses texts beyond 131,072 characters
     with zf.open(info) as raw:
         reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
-        header = next(reader, None)
-        if header is None:
-            return
+        header = next(reader, [])
+        yield _batch(archive, info.filename, table, [None], header)
         width = len(header)
         records: list[list[tuple[str, str]]] = []
         for number, fields in enumerate(reader, start=2):
@@ -90,13 +95,14 @@ def _member_records(
             yield _batch(archive, info.filename, table, records)
 
 
-def _batch(archive: str, member: str, table: str, records) -> pa.RecordBatch:
+def _batch(archive: str, member: str, table: str, records, header: list[str] | None = None) -> pa.RecordBatch:
     n = len(records)
     return pa.RecordBatch.from_arrays(
         [
             pa.array([archive] * n, pa.string()),
             pa.array([member] * n, pa.string()),
             pa.array([table] * n, pa.string()),
+            pa.array([header] * n, pa.list_(pa.string())),
             pa.array(records, pa.map_(pa.string(), pa.string())),
         ],
         schema=_ARROW_SCHEMA,
@@ -168,10 +174,11 @@ def _read_members(batch_rows: int):
 
 
 def archive_records(spark: SparkSession, folder: str, prefix: str, batch_rows: int = 10_000) -> DataFrame:
-    """One row per CSV record of every ``*.zip`` archive directly in ``folder``.
+    """The header and the records of every CSV member of the ``*.zip`` archives directly in ``folder``.
 
     Columns: ``archive`` (file name), ``member`` (path inside the archive),
-    ``table_name`` and ``record`` (column name -> text).
+    ``table_name``, ``header`` (the member's column names, in one row per
+    member) and ``record`` (column name -> text, in all other rows).
     """
     pickle_by_value(sys.modules[__name__], files)
     archives = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.zip").select("path")
@@ -193,31 +200,26 @@ def ingest_archives(
     """Load every table found in the archives into the lake; one report row per member.
 
     Each lake table equals what loading the same CSV files unzipped gives:
-    text columns keep ``''``, typed columns turn blanks into null.
+    text columns keep ``''``, typed columns turn blanks into null, product
+    measures become numbers and unknown columns follow as text.
     """
     staging = fresh_folder(spark, "archive-records")
     archive_records(spark, folder, prefix).write.partitionBy("table_name").parquet(staging)
-    staged = spark.read.parquet(staging)
-
-    report = (
-        staged.groupBy("archive", "member", "table_name")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .collect()
-    )
-    for table in sorted({r["table_name"] for r in report}):
-        rows = staged.where(F.col("table_name") == table)
-        schema = schemas.get(table)
-        if schema is None:
-            keys = [r[0] for r in rows.select(F.explode(F.map_keys("record"))).distinct().orderBy(F.col("col")).collect()]
-        else:
-            keys = [f.name for f in schema.fields]
-        text = rows.select(*[F.col("record")[k].alias(k) for k in keys])
-        catalog.replace_table(typed(text, schema), lake, table)
-
+    staged = spark.read.schema(RECORD_SCHEMA).parquet(staging)
+
+    headers: dict[str, list[list[str]]] = {}
+    for r in staged.where("size(header) > 0").select("table_name", "header").distinct().collect():
+        headers.setdefault(r["table_name"], []).append(r["header"])
+    for table, found in sorted(headers.items()):
+        if any(set(h) != set(found[0]) for h in found):
+            raise ValueError(f"members of table {table} have different columns")
+        records = staged.where((F.col("table_name") == table) & F.col("record").isNotNull())
+        text = records.select(*[F.col("record")[c].alias(c) for c in min(found)])
+        catalog.replace_table(lake_rows(typed(text, schemas.get(table)), table), lake, table)
+
+    report = staged.groupBy("archive", "member", "table_name").agg(F.count("record").alias("row_count")).collect()
     _remove(spark, staging)
-    return spark.createDataFrame(
-        [(r["archive"], r["member"], r["table_name"], r["row_count"]) for r in report], ARCHIVE_REPORT
-    )
+    return spark.createDataFrame([tuple(r) for r in report], ARCHIVE_REPORT)
 
 
 def _remove(spark: SparkSession, path: str) -> None:

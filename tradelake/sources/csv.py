@@ -1,15 +1,18 @@
 """Reading headed CSV exports.
 
 Exports quote fields that hold commas, quotes (doubled) or line breaks, end
-lines with CR LF, may start with a byte-order mark, and write a null as an
-empty field.  Reading follows these rules:
+lines with CR LF or LF, may start with a byte-order mark, and write a null as
+an empty field.  Reading follows these rules:
 
 * every field is read as text first, with the column names of the header;
   nothing is inferred, so a postal prefix ``01310`` keeps its zero;
 * text columns keep ``''`` for an empty field, and ``NA`` stays ``NA``;
 * typed columns (numbers, money, times) turn an empty field into null and
   cast the rest; a value that does not parse fails the load;
-* a row with too few or too many fields fails the load.
+* a row with too few or too many fields fails the load, whatever columns are
+  selected later;
+* files read together must have the same header and line ends; otherwise the
+  load fails.
 
 Quoted fields may span lines, so a file is read whole by one task
 (``multiLine``); many files of one table are read in parallel.  Exports
@@ -36,23 +39,35 @@ READ_OPTIONS = {
     "quote": '"',
     "mode": "FAILFAST",
     "encoding": "UTF-8",
+    # With pruning, a count or a one-column select would accept ragged rows.
+    "columnPruning": "false",
 }
 
+
+def line_end(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """How the lines of an export end, CR LF or LF, told from the header of one of its files."""
+    first = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths)).first()
+    return "\r\n" if first is not None and first["value"].endswith("\r") else "\n"
+
+
 def read_text_fields(
     spark: SparkSession,
     paths: str | Sequence[str],
     multi_line: bool = True,
-    line_sep: str | None = "\r\n",
+    line_sep: str | None = None,
 ) -> DataFrame:
     """The rows of headed CSV files as text columns named by the header.
 
     Naming the line separator keeps line breaks inside quoted fields byte
-    for byte; left to detection, Spark would rewrite a CR LF inside a field
-    as LF.  Pass ``line_sep=None`` for exports with other line ends.
+    for byte; left to Spark, a CR LF inside a field would become LF.  It is
+    taken from the header unless ``line_sep`` gives it.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    if line_sep:
-        reader = reader.option("lineSep", line_sep)
+    reader = (
+        spark.read.options(**READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .option("lineSep", line_sep or line_end(spark, paths))
+        .option("enforceSchema", "false")
+    )
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
     for old, new in renamed.items():
@@ -71,7 +86,7 @@ def typed(df: DataFrame, schema: T.StructType | None) -> DataFrame:
         return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
-        raise ValueError(f"CSV lacks columns {missing}; it has {df.columns}")
+        raise ValueError(f"CSV lacks columns {missing}")
     known = {f.name for f in schema.fields}
     cols = []
     for f in schema.fields:
@@ -90,7 +105,7 @@ def csv_scan(
     paths: str | Sequence[str],
     schema: T.StructType | None = None,
     multi_line: bool = True,
-    line_sep: str | None = "\r\n",
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read headed CSV exports into typed rows (see the module notes for the rules)."""
     return typed(read_text_fields(spark, paths, multi_line, line_sep), schema)

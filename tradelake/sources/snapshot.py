@@ -50,6 +50,11 @@ def clean_products(products: DataFrame) -> DataFrame:
     return products.select(*cols)
 
 
+def lake_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a raw table as the lake keeps them: products with clean measures, all others unchanged."""
+    return clean_products(rows) if table == "products" else rows
+
+
 def coerce_numeric(products: DataFrame) -> DataFrame:
     """``product_id`` and the seven measures as doubles, null where the text is not a plain number."""
     return products.select("product_id", *[parse_measure(c).alias(c) for c in PRODUCT_MEASURES])
