@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tradelake.llm import unigram
+from tradelake.llm import near_dedup, unigram
 from tradelake.llm.license_scan import scan_licenses
 from tradelake.llm.line_dedup import remove_repeated_lines
 from tradelake.llm.mixing import mix
@@ -33,7 +33,10 @@ def shingles(text, width=5):
     return {b" ".join(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("part_shingles", [near_dedup.PART_SHINGLES, 2000, 600])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, part_shingles):
+    """Also with parts so small that candidate groups are cut into several, down to single documents."""
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", part_shingles)
     rng = random.Random(5)
     texts = [None, "", "one two", "ONE two", "one two three"]
     for _ in range(12):
@@ -43,6 +46,12 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(rng.choice([0, 0, 1, 3])):
                 copy[rng.randrange(len(copy))] = f"w{rng.randrange(5000)}"
             texts.append(" ".join(copy))
+    for drifting in (100, 200):  # each copy differs a little from the one before, the last ones much from the first
+        copy = [f"w{rng.randrange(5000)}" for _ in range(drifting)]
+        for _ in range(12):
+            copy[rng.randrange(drifting)] = copy[rng.randrange(drifting)] = f"w{rng.randrange(5000)}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):

@@ -9,8 +9,13 @@ pairs, and more often above.
 
 Documents that meet in a table are gathered into candidate groups, and in
 each group every pair with two agreeing collections that is not yet linked
-through others is compared on its full shingle sets.  Groups larger than one
-task are cut into parts, and every pair of parts is a task of its own.
+through others is compared on its full shingle sets.
+
+Groups larger than one task are cut into parts.  At first each part is compared
+within itself and with one common document, which links a large group of near
+copies in work that grows with its size only.  Documents that then still meet
+others they are not linked with are compared across parts: the largest linked
+component is cut into parts again, and each part meets all documents outside it.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import by_runs, connected_components, staged
@@ -28,8 +33,9 @@ from tradelake.llm.shingles import minhashes, mix, shingle_sets
 
 COLLECTIONS = 12
 HASHES_PER_COLLECTION = 2
-#: Shingles of one part of a candidate group (16 MB of hashes).
-PART_SHINGLES = 2_000_000
+#: Shingles of one part of a candidate group (8 MB of hashes), each document counting as some more.
+PART_SHINGLES = 1_000_000
+SHINGLES_PER_DOCUMENT = 250
 
 
 def _sketch(width: int):
@@ -72,8 +78,8 @@ def _full_sets(width: int):
             for hashes, ends in shingle_sets(batch.column("text"), width):
                 offsets = pa.array(np.concatenate(([0], ends)).astype(np.int32))
                 sets = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
-                rest = [batch.column(c).slice(first, len(ends)) for c in ("unit", "id", "keys")]
-                yield pa.RecordBatch.from_arrays([*rest, sets], names=["unit", "id", "keys", "shingles"])
+                rest = [batch.column(c).slice(first, len(ends)) for c in ("unit", "id", "component", "keys")]
+                yield pa.RecordBatch.from_arrays([*rest, sets], names=["unit", "id", "component", "keys", "shingles"])
                 first += len(ends)
 
     return run
@@ -88,7 +94,7 @@ def _links(percent: int):
         sets = rows["shingles"].combine_chunks()
         offsets, values = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)
         keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        sizes, group = np.diff(offsets), np.arange(len(ids))
+        sizes, group = np.diff(offsets), rows["component"].to_numpy().copy()
         found = []
         for i in range(len(ids) - 1):
             others = np.flatnonzero((keys[i + 1 :] == keys[i]).sum(axis=1) >= 2) + i + 1
@@ -130,8 +136,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches.where("n_shingles > 0 and id is not null").groupBy("digest")
         .agg(F.min("id").alias("set_id"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles"))
     )
-    pairs = [F.xxhash64(F.lit(i * COLLECTIONS + j), F.col("keys")[i], F.col("keys")[j]) for i, j in combinations(range(COLLECTIONS), 2)]
-    keyed = sets.select("set_id", F.explode(F.array(*pairs)).alias("bucket"))
+    keyed = sets.select("set_id", _buckets())
     hubs = staged(keyed.groupBy("bucket").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub != last").drop("last"))
     candidates = connected_components(keyed.join(hubs, "bucket").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
     links = connected_components(_confirmed(texts, sets, candidates, width, percent))
@@ -156,18 +161,67 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return rest.where((F.col("_copy") == 1) | F.col(id_col).isNull()).select(docs.columns)
 
 
+def _buckets() -> Column:
+    """The document's key in each table, one row per table."""
+    pairs = [F.xxhash64(F.lit(i * COLLECTIONS + j), F.col("keys")[i], F.col("keys")[j]) for i, j in combinations(range(COLLECTIONS), 2)]
+    return F.explode(F.array(*pairs)).alias("bucket")
+
+
+def _parts(weight: Column) -> Column:
+    return F.ceil(weight / PART_SHINGLES).cast("int")
+
+
 def _confirmed(texts: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the sets of each candidate group whose full shingle sets are similar enough."""
     members = candidates.select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-    members = staged(sets.select("set_id", "keys", "n_shingles").join(members, "set_id"))
-    parts = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    units = (
-        members.join(staged(parts), "group").withColumn("part", part).withColumn("other", other)
-        .select(F.col("set_id").alias("id"), "keys", F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("unit"))
+    weight = (F.col("n_shingles") + SHINGLES_PER_DOCUMENT).alias("weight")
+    members = staged(sets.select("set_id", "keys", weight).join(members, "set_id"))
+    members = members.join(staged(members.groupBy("group").agg(_parts(F.sum("weight")).alias("parts"))), "group")
+    # A group is named by its smallest document, which meets every part.
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    part = F.when(F.col("set_id") == F.col("group"), every).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "parts").cast("int")))
+    units = F.transform(part, lambda p: F.xxhash64("group", p))
+    links = staged(_compared(texts, members.withColumn("component", F.col("set_id")), units, width, percent))
+    split = members.where("parts > 1").drop("group", "parts")
+    if split.isEmpty():
+        return links
+    return links.unionByName(_across_parts(texts, split, connected_components(links), width, percent))
+
+
+def _across_parts(texts: DataFrame, members: DataFrame, linked: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of large groups that share a table key but are not in one ``linked`` component."""
+    members = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = staged(members.withColumn("component", F.coalesce("component", "set_id")))
+    keyed = members.select("set_id", "component", _buckets())
+    mixed = keyed.groupBy("bucket").agg(F.min("set_id").alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = staged(mixed.where("low != high").select("bucket", "hub"))
+    groups = connected_components(keyed.join(mixed, "bucket").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    members = staged(members.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group")), "set_id"))
+
+    sizes = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    sizes = sizes.groupBy("group").agg(F.max(F.struct("weight", "component")).alias("core"), F.sum("weight").alias("total"))
+    sizes = sizes.select(
+        "group", F.col("core.component").alias("core"), _parts(F.col("core.weight")).alias("core_parts"),
+        _parts(F.col("total") - F.col("core.weight")).alias("other_parts"),
+    )
+    members = members.join(staged(sizes), "group")
+    in_core = F.col("component") == F.col("core")
+    part = F.pmod(F.xxhash64("set_id"), F.when(in_core, F.col("core_parts")).otherwise(F.col("other_parts"))).cast("int")
+    members = members.withColumn("part", part)
+    core, others = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("core_parts", "other_parts"))
+    with_others = F.transform(others, lambda o: F.xxhash64("group", F.lit("core"), "part", o))
+    with_core = F.transform(core, lambda c: F.xxhash64("group", F.lit("core"), c, "part"))
+    among_others = F.transform(
+        F.filter(others, lambda o: o != F.col("part")),
+        lambda o: F.xxhash64("group", F.lit("others"), F.least(o, "part"), F.greatest(o, "part")),
     )
-    loaded = texts.where("id is not null").join(units, "id").select("unit", "id", "keys", "text")
-    full = loaded.mapInArrow(_full_sets(width), "unit long, id long, keys array<long>, shingles array<long>")
+    return _compared(texts, members, F.when(in_core, with_others).otherwise(F.concat(with_core, among_others)), width, percent)
+
+
+def _compared(texts: DataFrame, members: DataFrame, units: Column, width: int, percent: int) -> DataFrame:
+    """Links found in each unit; ``units`` lists those that a member takes part in."""
+    dealt = members.select(F.col("set_id").alias("id"), "component", "keys", F.explode(units).alias("unit"))
+    loaded = texts.where("id is not null").join(dealt, "id").select("unit", "id", "component", "keys", "text")
+    full = loaded.mapInArrow(_full_sets(width), "unit long, id long, component long, keys array<long>, shingles array<long>")
     spread = full.repartition("unit").sortWithinPartitions("unit")
     return spread.mapInArrow(_links(percent), "a long, b long")
