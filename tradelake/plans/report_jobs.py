@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import integrity, quality, totals
-from tradelake.plans import estimates, marts, reports, segments
+from tradelake.plans import estimates, insights, marts, reports, segments
 from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
@@ -201,3 +201,23 @@ def top_seller_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw product measures parsed as numbers, unreadable text left null."""
     return coerce_numeric(read_table(spark, folder, "products"))
+
+
+def late_delivery_by_seller_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.late_delivery_by_seller_state(*read_tables(spark, folder, "order_items", "orders", "sellers", "customers"))
+
+
+def seller_payment_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.seller_payment_mix(*read_tables(spark, folder, "order_items", "order_payments"))
+
+
+def open_orders_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.open_orders_per_day(read_table(spark, folder, "orders"))
+
+
+def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.sales_cube(*read_tables(spark, folder, "order_items", "orders", "customers", "products"))
+
+
+def complaint_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.complaint_terms(read_table(spark, folder, "order_reviews"))
