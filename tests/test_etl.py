@@ -135,3 +135,21 @@ def test_command_line_runs_the_job(spark, tmp_path):
             "--lake-location", str(tmp_path / "cli_lake"), "--warehouse-location", str(tmp_path / "cli_wh")]
     assert main(args) == 0
     assert catalog.read_table(spark, "cli_wh", "order_reviews").count() == len(REVIEWS)
+
+
+def test_command_line_takes_a_database(spark, tmp_path, monkeypatch):
+    """The options reach the job as a connection; the properties here are made up."""
+    from tradelake import __main__ as command
+
+    properties = tmp_path / "connection.json"
+    properties.write_text('{"user": "etl"}')
+    seen = {}
+
+    def job(session, landing, lake, prefix, **target):
+        seen.update(target)
+        return session.range(1)
+
+    monkeypatch.setattr(command, "run_etl", job)
+    args = ["etl", "--landing", "x", "--lake", "cli_db_lake", "--prefix", PREFIX, "--lake-location", str(tmp_path / "lake")]
+    assert command.main([*args, "--jdbc-url", "jdbc:made-up", "--jdbc-properties", str(properties)]) == 0
+    assert seen == {"warehouse": None, "jdbc": catalog.JdbcTarget("jdbc:made-up", {"user": "etl"})}

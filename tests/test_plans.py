@@ -102,6 +102,10 @@ def test_reports_have_clean_plans(spark, folder, shuffle_joins, module, job):
         # The ranking window runs over the ten rows kept by the limit only.
         assert "TakeOrderedAndProject" in plan and len(unpartitioned_windows(plan)) == 1
         plan = "\n".join(line for line in plan.splitlines() if "Window [" not in line)
+    if name == "open_orders_per_day":
+        # Its two running sums cover one row per calendar day, after all orders are added up.
+        assert len(unpartitioned_windows(plan)) == 2
+        plan = "\n".join(line for line in plan.splitlines() if "Window [" not in line)
     _check(plan, name)
 
 
@@ -121,3 +125,11 @@ def test_mart_job_saves_lake_table(spark, folder):
     stored = mart_jobs.order_items_detailed_job(spark, folder, lake="plan_check_lake")
     assert spark.catalog.tableExists("plan_check_lake.order_items_detailed")
     assert stored.count() == read_tables(spark, folder, "order_items")[0].count()
+
+
+@pytest.mark.parametrize("documented", [False, True])
+def test_scorecard_scans_the_lines_twice(spark, folder, shuffle_joins, documented):
+    """Once for the measures, once for the categories."""
+    tables = read_tables(spark, folder, "sellers", "order_items", "orders", "order_reviews", "products")
+    plan = _plan(marts.sellers_performance(*tables, documented=documented))
+    assert plan.count("order_items.parquet") == 2

@@ -151,80 +151,53 @@ def paid_orders(
 # sellers_performance
 # ---------------------------------------------------------------------------
 
-def _line_facts(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per order line with its order's status flags and review totals.
+def _order_facts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per order one row with its status flags and review totals, and one more row for each of its review ids.
 
-    Reviews attach through the order header's id, so a line whose order is
-    missing has no reviews.  ``_w`` is how many times the literal
-    definition repeats the line: once per review row of its order, at least once.
+    Joined to the sellers of the order, the first kind adds up to measures and
+    the second gives distinct review ids (one id may cover several orders), so
+    both come from one join and one grouping.
     """
-    headers = orders.select(
+    flags = orders.select(
         F.col("order_id").alias("_order"),
         is_delivered("order_status").alias("_delivered"),
         is_canceled("order_status").alias("_canceled"),
         is_kept("order_status").alias("_kept"),
     )
-    lines = items.select("order_id", "seller_id", "product_id", "price")
-    # Both lookups join on the line's own order id, so the lines are shuffled
-    # once; review totals are then kept only where the order itself exists.
-    facts = lines.join(headers, lines["order_id"] == headers["_order"], "left").join(
-        _review_totals(reviews), F.col("order_id") == F.col("_rev_order"), "left"
-    )
-    found = F.col("_order").isNotNull()
-    return facts.select(
-        "order_id",
-        "seller_id",
-        "product_id",
-        "price",
-        "_order",
-        "_delivered",
-        "_canceled",
-        "_kept",
-        F.when(found, F.col("_score_sum")).alias("_score_sum"),
-        F.when(found, F.col("_score_cnt")).alias("_score_cnt"),
-        F.when(found, F.coalesce(F.col("_n_reviews"), F.lit(1))).otherwise(F.lit(1)).alias("_w"),
-    )
+    facts = flags.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left").drop("_rev_order")
+    ids = _review_ids(reviews.where("review_id is not null"))
+    ids = orders.select(F.col("order_id").alias("_order")).join(ids, F.col("_order") == F.col("_rid_order")).drop("_rid_order")
+    return facts.unionByName(ids, allowMissingColumns=True)
 
 
-def _seller_orders(facts: DataFrame, documented: bool) -> DataFrame:
-    """One row per (seller, order) with the line measures of that pair.
+def _seller_measures(items: DataFrame, orders: DataFrame, reviews: DataFrame, documented: bool) -> DataFrame:
+    """Per seller: orders, prices, scores and distinct reviews.
 
-    Grouping on the pair first replaces distinct counts (and the
-    row expansion they need) with plain counts in the next step, and the
-    map-side partial aggregation already collapses a seller's many lines.
+    Reviews attach through the order header, so lines of a missing order have
+    none.  The literal form repeats each line once per review row of its order
+    (at least once) and each review once per line; both are weights here.
     """
-    if documented:
-        price, counted = F.col("price"), F.col("price").isNotNull().cast("long")
-    else:
-        price, counted = F.col("price") * F.col("_w"), F.when(F.col("price").isNotNull(), F.col("_w"))
-    # The pairs get their own shuffle, after partial aggregation on each task.
-    # Reusing the header join's partitioning by order would save it, but
-    # would also pin an order with very many lines to one task: adaptive
-    # execution may split a skewed join partition only when nothing after
-    # the join depends on that partitioning.
-    return facts.groupBy("seller_id", "_order").agg(
-        F.max("_delivered").alias("_delivered"),
-        F.max("_canceled").alias("_canceled"),
-        F.sum(price).alias("_price_sum"),
-        F.sum(counted).alias("_price_cnt"),
-        F.sum(F.when(F.col("_kept"), price)).alias("_amount"),
-        # Literal means count each review once per line of the seller in the order.
-        F.sum("_score_sum").alias("_score_sum"),
-        F.sum("_score_cnt").alias("_score_cnt"),
+    pairs = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("price").alias("_price"), F.count("price").alias("_priced")
     )
-
-
-def _seller_review_ids(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Distinct review ids over the reviews of each seller's matched orders.
-
-    A review id may cover several orders, so per-order counts cannot be
-    added; the (seller, review) pairs are deduplicated instead.
-    """
-    review_ids = _review_ids(reviews)
-    return (
-        pairs.join(review_ids, pairs["_order"] == review_ids["_rid_order"])
-        .groupBy("seller_id")
-        .agg(F.count_distinct("review_id").alias("qty_reviews"))
+    rows = pairs.join(_order_facts(orders, reviews), F.col("order_id") == F.col("_order"), "left")
+    line_weight = F.lit(1) if documented else F.coalesce("_n_reviews", F.lit(1))
+    review_weight = F.lit(1) if documented else F.col("_lines")
+    # Rows of review ids carry no measures.
+    measured = F.col("review_id").isNull()
+
+    def total(value):
+        return F.sum(F.when(measured, value))
+
+    return rows.groupBy("seller_id").agg(
+        F.count(F.when(measured, F.col("_order"))).alias("qty_orders"),
+        F.count_if(measured & F.col("_delivered")).alias("delivered_orders"),
+        F.count_if(measured & F.col("_canceled")).alias("canceled_orders"),
+        _ratio(total(F.col("_price") * line_weight), total(F.col("_priced") * line_weight)).alias("avg_item_sold_price"),
+        total(F.when(F.col("_kept"), F.col("_price") * line_weight)).alias("_amount"),
+        total(F.col("_score_sum") * review_weight).alias("_score_sum"),
+        total(F.col("_score_cnt") * review_weight).alias("_score_cnt"),
+        F.count_distinct("review_id").alias("qty_reviews"),
     )
 
 
@@ -251,46 +224,22 @@ def sellers_performance(
     Documented form: one row per seller, each line and each review row
     counted once, and the category reported only when it is not null.
 
-    Lines are reduced to (seller, order) pairs and then to sellers, so no
-    distinct count expands the rows; the measures are computed once per
-    seller and only the amount is multiplied by the category count, instead
-    of repeating every line K times.
+    Lines are reduced to (seller, order) pairs, joined once with what is known
+    of the orders, and then reduced to sellers.  Only the amount is multiplied
+    by the category count, instead of repeating every line K times.
     """
-    facts = _line_facts(items, orders, reviews)
-    per_order = _seller_orders(facts, documented)
-    matched = per_order.where(F.col("_order").isNotNull()).select("seller_id", "_order")
-
-    measures = per_order.groupBy("seller_id").agg(
-        F.count("_order").alias("qty_orders"),
-        F.count_if(F.col("_order").isNotNull() & F.col("_delivered")).alias("delivered_orders"),
-        F.count_if(F.col("_order").isNotNull() & F.col("_canceled")).alias("canceled_orders"),
-        _ratio(F.sum("_price_sum"), F.sum("_price_cnt")).alias("avg_item_sold_price"),
-        F.sum("_amount").alias("_amount"),
-        F.sum("_score_sum").alias("_score_sum"),
-        F.sum("_score_cnt").alias("_score_cnt"),
-    )
-    if documented:
-        # Each review row of a matched order counts once per seller.
-        scores = (
-            matched.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"))
-            .groupBy("seller_id")
-            .agg(F.sum("_score_sum").alias("_score_sum"), F.sum("_score_cnt").alias("_score_cnt"))
-        )
-        measures = measures.drop("_score_sum", "_score_cnt").join(scores, "seller_id", "left")
-
+    measures = _seller_measures(items, orders, reviews, documented)
     top = top_category_per_seller(seller_category_counts(items, products)).select(
         F.col("seller_id").alias("_top_seller"),
         F.col("most_sold_category").alias("_top"),
         F.col("categories").alias("_k"),
         F.col("products").alias("qty_distinct_items_sold"),
     )
-    review_ids = _seller_review_ids(matched, reviews)
 
     seller_cols = ["seller_id", "seller_state", "seller_city"]
     card = (
         sellers.select(*seller_cols)
         .join(measures, "seller_id", "left")
-        .join(review_ids, "seller_id", "left")
         .join(top, F.col("seller_id") == F.col("_top_seller"), "left")
     )
     count_cols = ["qty_orders", "delivered_orders", "canceled_orders", "qty_distinct_items_sold", "qty_reviews"]
