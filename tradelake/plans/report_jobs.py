@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import integrity, quality, totals
-from tradelake.plans import estimates, insights, marts, reports, segments
+from tradelake.plans import estimates, insights, marts, quarantine, reports, segments
+from tradelake.session import fresh_folder
 from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
@@ -221,3 +222,18 @@ def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def complaint_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     return insights.complaint_terms(read_table(spark, folder, "order_reviews"))
+
+
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.products_bought_together(read_table(spark, folder, "order_items"))
+
+
+def city_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_directory(*read_tables(spark, folder, "customers", "sellers"))
+
+
+def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the raw tables into trusted and quarantined rows in a new folder, and list the quarantined ones."""
+    tables = {t: read_table(spark, folder, t) for t in SNAPSHOT_FILES}
+    split = quarantine.split_tables(tables, fresh_folder(spark, "checked"))
+    return quarantine.quarantine_report({t: bad for t, (_, bad) in split.items()}, SNAPSHOT_FILES)
