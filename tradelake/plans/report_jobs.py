@@ -6,14 +6,18 @@ the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import integrity, quality, totals
-from tradelake.plans import estimates, insights, marts, quarantine, reports, segments
+from tradelake.plans import estimates, insights, marts, quarantine, reports, review_risk, segments
 from tradelake.session import fresh_folder
 from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
+#: Orders bought from here on are scored for review risk by what was known before.
+RISK_CUTOFF = dt.datetime(2023, 7, 1)
 
 
 def _all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -237,3 +241,7 @@ def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = {t: read_table(spark, folder, t) for t in SNAPSHOT_FILES}
     split = quarantine.split_tables(tables, fresh_folder(spark, "checked"))
     return quarantine.quarantine_report({t: bad for t, (_, bad) in split.items()}, SNAPSHOT_FILES)
+
+
+def low_review_risk_job(spark: SparkSession, folder: str, cutoff: dt.datetime = RISK_CUTOFF) -> DataFrame:
+    return review_risk.low_review_risk(*read_tables(spark, folder, "orders", "order_items", "order_reviews"), cutoff)
