@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tradelake.llm import near_dedup, unigram
 from tradelake.llm.license_scan import scan_licenses
@@ -77,7 +78,7 @@ def test_near_duplicates_without_ids_and_with_repeated_rows(spark):
 def test_later_passages_are_removed(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, None), (4, "q\nq\nq\nq\nq"), (None, "a\nb\nc\nz"), (5, ""), (6, "\n\n\n\n"), (7, "a\nb")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, _row string")
-    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs.drop("_row")).collect()}
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
     assert found == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: (None, 0), 4: ("q", 4), None: ("z", 3), 5: ("", 0), 6: ("\n\n\n\n", 0), 7: ("a\nb", 0)}
 
 
@@ -157,3 +158,13 @@ def test_toxicity_is_learned(spark):
     assert (scored.predicted == (scored.doc_id % 5 == 0)).all()
     assert score(documents(spark, [None, ""]), Model()).where("predicted = 0").count() == 2
     assert learn(documents(spark, texts), labels.limit(0)).terms == {}
+
+
+def test_columns_of_any_name_stay(spark):
+    """Columns named like those that the operators work with keep their values."""
+    names = ["_doc", "_order", "_row", "_mask", "_gone", "_copy", "doc", "copy", "draw", "language", "_source", "weight", "rate", "id", "keys"]
+    docs = documents(spark, ["a\nb\nc", "a\nb\nc\nd", None])
+    docs = docs.select("*", *[F.lit(f"own {name}").alias(name) for name in names])
+    for work in (remove_repeated_lines, mix, drop_near_duplicates, lambda d: score(d, Model())):
+        rows = work(docs).collect()
+        assert rows and all(row[name] == f"own {name}" for row in rows for name in names)

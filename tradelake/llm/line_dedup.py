@@ -26,7 +26,7 @@ def _materialised(value: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages removed from ``text_col``, and ``removed_lines``, their number of lines.
 
-    All rows and columns stay.  Lines end at line feeds and are compared
+    All rows and columns stay; a column ``removed_lines`` is replaced.  Lines end at line feeds and are compared
     exactly, apart from white space around them; windows of blank lines only
     don't count as passages.  Null texts stay null, and texts under three
     lines stay as they are.  Rows without an id come last in the order of
@@ -60,10 +60,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     flags = F.transform("_covered", lambda p, k: F.concat(F.repeat(F.lit("0"), p - before(k) - 1), F.lit("1")))
     mask = F.concat_ws("", flags)
     removed = staged(removed.select("_order", "_row", F.size("_covered").alias("_gone"), mask.cast("binary").alias("_mask")))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, i: F.substring("_mask", i + 1, F.lit(1)) != F.lit(b"1"))
-    text = F.when(F.col("_mask").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    named = {text_col: text, "removed_lines": F.coalesce("_gone", F.lit(0))}
-    return (
-        docs.withColumns({"_order": order, "_row": key}).join(removed, ["_order", "_row"], "left")
-        .withColumns(named).select(*docs.columns, *({"removed_lines"} - set(docs.columns)))
-    )
+    # The row travels as one column, so its columns may have any names.
+    row = F.col("_doc")
+    kept = F.filter(F.split(row[text_col], "\n"), lambda line, i: F.substring("_mask", i + 1, F.lit(1)) != F.lit(b"1"))
+    text = F.when(F.col("_mask").isNull(), row[text_col]).otherwise(F.array_join(kept, "\n"))
+    named = {c: row[c] for c in docs.columns} | {text_col: text, "removed_lines": F.coalesce("_gone", F.lit(0))}
+    rows = docs.select(F.struct("*").alias("_doc"), order.alias("_order"), key.alias("_row"))
+    return rows.join(removed, ["_order", "_row"], "left").select(*[value.alias(name) for name, value in named.items()])

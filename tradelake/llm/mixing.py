@@ -75,18 +75,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     own (an empty string).  Columns of ``docs`` with the added names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    added = {
-        "_source": F.coalesce(F.col(source_col), F.lit("")), "_language": F.coalesce(F.col(language_col), F.lit("")),
-        "topic": topic_of(text) if topic is None else F.coalesce(topic, F.lit("")),
-        "tokens": F.length(text) - F.length(F.translate(text, " \n", "")) + 1,
-    }
-    docs = docs.drop("probability", "selected").withColumns(added)
-    cells = docs.groupBy(F.col("_source").alias("source"), F.col("_language").alias("language"), "topic").agg(F.sum("tokens").alias("tokens"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), F.col(id_col), text), 11) / F.lit(float(1 << 53))
+    # The row travels as one column, so its columns may have any names.
+    rows = docs.select(
+        F.struct("*").alias("_doc"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
+        F.coalesce(F.col(language_col), F.lit("")).alias("language"),
+        (topic_of(text) if topic is None else F.coalesce(topic, F.lit(""))).alias("topic"),
+        (F.length(text) - F.length(F.translate(text, " \n", "")) + 1).alias("tokens"), draw.alias("draw"),
+    )
+    cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     rates = rake(staged(cells), **options).withColumn("rate", F.col("weight") / F.col("tokens"))
     highest = rates.agg(F.max("rate")).first()[0] or 1.0
-    rates = staged(rates.select(F.col("source").alias("_source"), F.col("language").alias("_language"), "topic",
-                                (F.col("rate") / highest).alias("probability")))
+    rates = staged(rates.select(*DIMENSIONS, (F.col("rate") / highest).alias("probability")))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), F.col(id_col), text), 11) / F.lit(float(1 << 53))
-    return docs.join(rates, ["_source", "_language", "topic"]).withColumn("selected", draw < F.col("probability")).drop("_source", "_language")
+    added = {"topic": F.col("topic"), "tokens": F.col("tokens"), "probability": F.col("probability"), "selected": F.col("draw") < F.col("probability")}
+    named = {c: F.col("_doc")[c] for c in docs.columns} | added
+    return rows.join(rates, list(DIMENSIONS)).select(*[value.alias(name) for name, value in named.items()])

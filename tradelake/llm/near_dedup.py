@@ -157,8 +157,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
     rows = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
-    rest = docs.join(copies, id_col, "left_anti").withColumn("_copy", rows)
-    return rest.where((F.col("_copy") == 1) | F.col(id_col).isNull()).select(docs.columns)
+    rest = docs.join(copies, id_col, "left_anti").select(F.struct("*").alias("doc"), rows.alias("copy"))
+    return rest.where((F.col("copy") == 1) | F.col("doc")[id_col].isNull()).select("doc.*").select(docs.columns)
 
 
 def _buckets() -> Column:

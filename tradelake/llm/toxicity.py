@@ -144,7 +144,7 @@ class _Matches(dict):
         return weight
 
 
-def _weights(model: Model, keep: list[str], text_col: str = "text"):
+def _weights(model: Model, keep: list[str], text_col: str = "text", name: str = "weight"):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches = _Matches(model)
         for batch in batches:
@@ -153,7 +153,7 @@ def _weights(model: Model, keep: list[str], text_col: str = "text"):
                 text = text.as_py() or ""
                 found = {w: weight for w in set(_WORD.findall(text.lower())) if (weight := matches[w])}
                 out.append(weigh(text, found) if found else 0.0)
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(out, pa.float64())], names=[*keep, "weight"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(out, pa.float64())], names=[*keep, name])
 
     return run
 
@@ -255,10 +255,10 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     All rows and columns stay; columns with the added names are replaced.
     Null and empty texts score like texts without terms.  Only the text counts, so repeated rows score alike.
     """
-    docs = docs.drop("weight", "score", "predicted")
+    docs = docs.drop("score", "predicted")
     fields = docs.schema.fieldNames()
-    schema = docs.select("*", F.lit(0.0).alias("weight")).schema
-    found = docs.mapInArrow(_weights(model, fields, text_col), schema)
-    logit: Column = F.log1p("weight") * model.slope + model.offset
-    scored = found.withColumn("score", 1 / (1 + F.exp(-logit))).drop("weight")
+    schema = docs.select("*", F.lit(0.0).alias("score")).schema
+    found = docs.mapInArrow(_weights(model, fields, text_col, "score"), schema)
+    logit: Column = F.log1p("score") * model.slope + model.offset
+    scored = found.withColumn("score", 1 / (1 + F.exp(-logit)))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
