@@ -36,8 +36,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics."""
-    return mix(docs).where("selected").select(docs.columns)
+    """Sample the documents to the target shares of sources, languages and topics.
+
+    Each stays one row; ``repeats`` says how often training uses it.
+    """
+    return mix(docs).where("selected").select(*[c for c in docs.columns if c != "repeats"], "repeats")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,15 +96,28 @@ def test_licences_by_their_sentences(spark):
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 9 + "word", ["en", "de"][i % 3 == 0], ["big", "small"][i % 10 == 0]) for i in range(4000)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), targets={"source": {"big": 0.5, "small": 0.5}}).toPandas()
-    expected = (mixed.probability * mixed.tokens).groupby(mixed.source).sum()
+    expected = (mixed.mean_repeats * mixed.tokens).groupby(mixed.source).sum()
     assert expected["big"] == pytest.approx(expected["small"], rel=0.01)
     assert mixed.probability.max() == pytest.approx(1)
     assert mixed.selected.mean() == pytest.approx(mixed.probability.mean(), abs=0.03)
+    used = (mixed.repeats * mixed.tokens).groupby(mixed.source).sum()
+    assert used["big"] == pytest.approx(used["small"], rel=0.05)
     nulls = spark.createDataFrame([(None, None, None, None), (1, "a", None, "s")], SCHEMA)
     assert mix(nulls).count() == 2
     assert mix(nulls.limit(0)).count() == 0
 
 
+def test_a_rare_cell_does_not_thin_the_others(spark):
+    rows = [(i, "word " * 99 + "word", "en", ["a", "b"][i % 2]) for i in range(3000)]
+    for extra in ([], [(-1, "a short one", None, None)]):
+        mixed = mix(spark.createDataFrame(rows + extra, SCHEMA)).toPandas()
+        assert (mixed.repeats * mixed.tokens).sum() == pytest.approx(300_000, rel=0.03)
+        assert mixed.selected.mean() > 0.95
+    assert mixed.repeats[mixed.doc_id == -1].item() > 1
+    half = mix(spark.createDataFrame(rows, SCHEMA), budget=150_000).toPandas()
+    assert (half.repeats * half.tokens).sum() == pytest.approx(150_000, rel=0.1)
+
+
 def test_token_counts_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = count_tokens(documents(spark, ODD_TEXTS), MODEL, limit=100).orderBy("doc_id").collect()

@@ -3,7 +3,8 @@
 Token counts are gathered per cell (source, language, topic) and raked by
 iterative proportional fitting: the weights are scaled to the target shares
 of one dimension after the other until all of them hold.  A cell's weight
-over its tokens gives the rate at which its documents are sampled.
+times the token budget, over its tokens, says how often each of its documents
+is used on average: below 1 some are left out, above 1 they are repeated.
 """
 
 from __future__ import annotations
@@ -64,14 +65,16 @@ def rake(cells: DataFrame, temperature: float = 0.8, targets: dict[str, dict[str
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        language_col: str = "lang", topic: Column | None = None, **options) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``probability`` and ``selected`` added.
+        language_col: str = "lang", topic: Column | None = None, budget: float | None = None, **options) -> DataFrame:
+    """``docs`` with ``topic``, ``tokens``, ``mean_repeats``, ``repeats``, ``probability`` and ``selected`` added.
 
-    Tokens are the runs of characters between blanks, one at least.  The rates
-    are as high as they can be without repeating a document: the cell that the
-    targets lift most is kept whole.  Whether a document is selected follows
-    from a hash of its id and text, so a rerun selects the same, and repeated
-    rows go together.  Null sources, languages and texts are values of their
+    The sample holds about ``budget`` tokens, by default as many as ``docs``, when
+    each document is used ``repeats`` times.  That is ``mean_repeats`` rounded up or
+    down at random, so the cells that the targets lift are repeated and thin out no
+    others.  ``selected`` says whether a document is used at all, and ``probability``
+    how likely that was.  Tokens are the runs of characters between blanks, one at
+    least.  The rounding follows from a hash of the id and text, so a rerun selects
+    the same, and repeated rows go together.  Null sources, languages and texts are values of their
     own (an empty string).  Columns of ``docs`` with the added names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -84,11 +87,17 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         (F.length(text) - F.length(F.translate(text, " \n", "")) + 1).alias("tokens"), draw.alias("draw"),
     )
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
-    rates = rake(staged(cells), **options).withColumn("rate", F.col("weight") / F.col("tokens"))
-    highest = rates.agg(F.max("rate")).first()[0] or 1.0
-    rates = staged(rates.select(*DIMENSIONS, (F.col("rate") / highest).alias("probability")))
+    weights = rake(staged(cells), **options)
+    if budget is None:
+        budget = weights.agg(F.sum("tokens")).first()[0] or 0
+    rates = staged(weights.select(*DIMENSIONS, (F.col("weight") * float(budget) / F.col("tokens")).alias("mean_repeats")))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
-    added = {"topic": F.col("topic"), "tokens": F.col("tokens"), "probability": F.col("probability"), "selected": F.col("draw") < F.col("probability")}
+    mean = F.col("mean_repeats")
+    repeats = (F.floor(mean) + (F.col("draw") < mean - F.floor(mean)).cast("int")).cast("long")
+    added = {
+        "topic": F.col("topic"), "tokens": F.col("tokens"), "mean_repeats": mean, "repeats": repeats,
+        "probability": F.least(mean, F.lit(1.0)), "selected": repeats > 0,
+    }
     named = {c: F.col("_doc")[c] for c in docs.columns} | added
     return rows.join(rates, list(DIMENSIONS)).select(*[value.alias(name) for name, value in named.items()])

@@ -79,9 +79,9 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's sampling probability in the target mixture, and whether it is selected."""
+    """How often every document is used in the target mixture, and its sampling probability."""
     mixed = mix(table(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "selected")
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "selected", "mean_repeats", "repeats")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
