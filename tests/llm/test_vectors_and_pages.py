@@ -43,6 +43,15 @@ def test_forest_recall(spark, clustered):
     assert hits >= 0.9 * 5 * 60
 
 
+def test_forest_searches_a_share_of_the_table_by_default(spark):
+    x = np.random.default_rng(7).standard_normal((6000, 24)).astype(np.float32).astype(float)
+    found = nearest(vectors(spark, enumerate(x.tolist())), F.col("vec_id") % 300 == 0, k=6000).toPandas()
+    assert found.groupby("query_id").size().mean() < 0.8 * 6000
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = sum(len(set(np.argsort(-unit @ unit[q])[1:6]) & set(found.vec_id[found.query_id == q])) for q in range(0, 6000, 300))
+    assert hits >= 0.9 * 5 * 20
+
+
 def test_inner_products_are_exact(spark, clustered):
     x = clustered * np.linspace(0.1, 3, 3000)[:, None].astype(np.float32)
     found = top_inner_products(vectors(spark, enumerate(x.tolist())), F.col("vec_id") % 20 == 0).toPandas()

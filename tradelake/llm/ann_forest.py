@@ -2,12 +2,15 @@
 
 Every tree gives each vector a long hash string.  Its letters are the
 directions (or their opposites) out of a random set that lie nearest to the
-vector, so near vectors share long prefixes.  A tree is the sorted array of
+vector, so near vectors share long prefixes.  The first letter is one of many and
+deals the work; the others are one of few, so a range shrinks in small steps.  A tree is the sorted array of
 its strings, and the vectors below a prefix are one range of it.
 
 A query goes down all trees to the longest prefix length at which the
 matching ranges together hold ``min_candidates`` vectors, rising in all trees
 at once while they hold too few, at last to the root, which holds every vector.
+By default ``min_candidates`` grows with the table: in many dimensions the nearest
+vectors are hardly nearer than others, and a smaller share of the table misses them.
 All candidates in the ranges are scored on the original vectors.
 """
 
@@ -24,17 +27,18 @@ from tradelake.llm.common import by_runs, staged
 from tradelake.llm.vectors import finite, matrix, packed, per_batch, unpacked
 
 TREES = 28
-LETTERS = 3
 #: Random directions that each letter is chosen from.
-DIRECTIONS = 32
-MIN_CANDIDATES = 5_000
+DIRECTIONS = (32, 4, 4, 4, 4, 4)
+LETTERS = len(DIRECTIONS)
+#: Candidates of a query, as a share of the table and at least; one that lies in the ranges of several trees counts for each.
+SHARE, LEAST_CANDIDATES = 0.25, 2_500
 #: Vectors that one task scores at once; ranges with more are cut into chunks.
 CHUNK = 8_192
-_BITS = 16
+_BITS = 8
 
 
 def _hash_strings(trees: int, seed: int, kind: type):
-    """Per vector and tree: LETTERS letters of 16 bits each, the first one highest."""
+    """Per vector and tree: LETTERS letters of _BITS bits each, the first one highest."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = matrix(batch.column("vector"))
@@ -42,8 +46,8 @@ def _hash_strings(trees: int, seed: int, kind: type):
         rng = np.random.default_rng(seed)
         strings = np.zeros((len(rows), trees), np.int64)
         for tree in range(trees):
-            for _ in range(LETTERS):
-                turned = unit @ rng.standard_normal((rows.shape[1], DIRECTIONS))
+            for directions in DIRECTIONS:
+                turned = unit @ rng.standard_normal((rows.shape[1], directions))
                 axis = np.abs(turned).argmax(axis=1)
                 letter = 2 * axis + (turned[np.arange(len(rows)), axis] < 0)
                 strings[:, tree] = (strings[:, tree] << _BITS) | letter
@@ -92,7 +96,7 @@ def _score(k: int, kind: type):
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = TREES, min_candidates: int = MIN_CANDIDATES, seed: int = 11) -> DataFrame:
+            trees: int = TREES, min_candidates: int | None = None, seed: int = 11) -> DataFrame:
     """The ``k`` nearest rows found for every query row, without itself: ``query_id, rank, <id_col>, score``.
 
     ``is_query`` picks the queries among the rows.  Scores are cosines in double
@@ -110,6 +114,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     levels = F.explode(F.array(*[F.struct(F.lit(n).alias("length"), _prefix(F.col("string"), n).alias("prefix")) for n in range(1, LETTERS + 1)]))
     prefixes = strings.select("id", "is_query", "tree", levels.alias("p")).select("id", "is_query", "tree", "p.*")
     sizes = staged(prefixes.groupBy("tree", "length", "prefix").agg(F.count(F.lit(1)).alias("size")))
+    if min_candidates is None:
+        total = sizes.where("tree = 0 and length = 1").agg(F.sum("size")).first()[0] or 0
+        min_candidates = max(LEAST_CANDIDATES, int(SHARE * total))
     asked = prefixes.where("is_query").join(sizes, ["tree", "length", "prefix"]).groupBy("id", "length").agg(F.sum("size").alias("size"))
     depth = asked.where(F.col("size") >= min_candidates).groupBy("id").agg(F.max("length").alias("length"))
 
@@ -123,7 +130,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     queries = letters.where("is_query").join(depth, "id", "left").withColumn("length", F.coalesce("length", F.lit(0)))
     below = queries.where("length > 0").join(chunks, ["tree", "letter"])
-    # The root's ranges are those of the first tree's letters, of which there are at most twice DIRECTIONS.
+    # The root's ranges are those of the first tree's letters, of which there are at most twice as many as its directions.
     ranges = [F.struct(F.lit(r.letter).alias("letter"), F.lit(r.chunks).alias("chunks")) for r in chunks.where("tree = 0").collect()]
     root = queries.where("length = 0 and tree = 0").drop("letter")
     root = root.withColumn("range", F.explode(F.array(*ranges))).select("*", "range.*") if ranges else below
