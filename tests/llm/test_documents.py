@@ -93,6 +93,43 @@ def test_licences_by_their_sentences(spark):
     assert found == [["Apache-2.0"], ["MIT"], ["all-rights-reserved"], ["MIT"], ["CC-BY-NC", "all-rights-reserved"], [], [], []]
 
 
+def test_licence_notices_wrapped_as_in_files(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice.
+#
+# 3. Neither the name of the copyright holder nor the names of its
+#    contributors may be used to endorse or promote products derived from
+#    this software without specific prior written permission."""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+    texts = [mit, bsd, gpl, apache, "This text is available under CC-BY-SA 4.0", "Copyright Some One\nReleased under the MIT License\nAll rights reserved"]
+    found = [r.licenses for r in scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [["MIT"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["Apache-2.0"], ["CC-BY-SA"], ["MIT", "all-rights-reserved"]]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 9 + "word", ["en", "de"][i % 3 == 0], ["big", "small"][i % 10 == 0]) for i in range(4000)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), targets={"source": {"big": 0.5, "small": 0.5}}).toPandas()

@@ -1,7 +1,8 @@
 """Licence recognition by sentences: known sentences become identifiers, and rules match their order.
 
-A text is cut into sentences at line ends and after full stops, and each is
-normalised: lower case, punctuation and repeated white space dropped, years
+A text is cut into sentences at blank lines and after full stops, so that a
+sentence may be wrapped over several lines.  Its single lines and clauses are looked at too,
+as headings and short notices often lack a full stop.  Each is normalised: lower case, punctuation and repeated white space dropped, years
 and versions unified.  ``SENTENCES`` maps the normalised sentences of common
 licence notices to identifiers.  ``RULES`` are tried in order on the sequence of
 a document's identifiers; what a rule has matched is used up, so that a
@@ -27,11 +28,13 @@ SENTENCES: dict[str, str] = {
     r"(this (work|file|software|project|program|code) is )?(licensed|released|distributed|available) under (the )?(terms of the )?(gnu general public license|gnu gpl|gpl)( version)?( v)? ?3( 0)?( or later| only)?": "gpl3_ref",
     r"(this (work|file|software|project|program|code) is )?(licensed|released|distributed|available) under (the )?(terms of the )?(gnu general public license|gnu gpl|gpl)( version)?( v)? ?2( 0)?( or later| only)?": "gpl2_ref",
     r"(this (work|file|software|project|program|code) is )?(licensed|released|distributed|available) under (the )?(terms of the )?(gnu lesser general public license|gnu lgpl|lgpl).*": "lgpl_ref",
+    r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .* either version 3 of the license or at your option any later version": "gpl3_grant",
+    r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .* either version 2 of the license or at your option any later version": "gpl2_grant",
     r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*": "gpl_grant",
     r"either version 3 of the license or at your option any later version": "gpl3_later",
     r"either version 2 of the license or at your option any later version": "gpl2_later",
     r"(this (work|file|software|project|program|code) is )?(licensed|released|distributed|available) under (the |a )?(bsd|3 clause bsd|bsd 3 clause|new bsd) license": "bsd_ref",
-    r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
+    r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met( .*)?": "bsd_grant",
     r"neither the name of .* may be used to endorse or promote products .*": "bsd_endorse",
     r"(this (work|file|software|project|program|code) is )?(licensed|released|distributed|available) under (the |a )?(mozilla public license|mpl)( version)?( v)? ?2 0": "mpl2_ref",
     r"this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2_ref",
@@ -48,6 +51,8 @@ RULES: list[tuple[str, str]] = [
     (r"mit_grant (mit_notice )?(as_is )?", "MIT"),
     (r"bsd_grant (.*?)bsd_endorse (as_is )?", "BSD-3-Clause"),
     (r"bsd_grant (as_is )?", "BSD-2-Clause"),
+    (r"gpl3_grant (gpl3_later )?", "GPL-3.0-or-later"),
+    (r"gpl2_grant (gpl2_later )?", "GPL-2.0-or-later"),
     (r"gpl_grant gpl3_later ", "GPL-3.0-or-later"),
     (r"gpl_grant gpl2_later ", "GPL-2.0-or-later"),
     (r"gpl_grant ", "GPL"),
@@ -67,11 +72,16 @@ RULES: list[tuple[str, str]] = [
 ]
 
 #: Every known sentence holds one of these words, so other texts and sentences need no closer look.
+#: They are looked for before punctuation is dropped, so each is a single word.
 CUES = [
     "license", "licence", "permission", "permitted", "copyright", "reserved", "warranty", "redistribute", "endorse",
-    "gpl", "mpl", "cc by", "cc0", "commons", "version",
+    "gpl", "mpl", "cc", "commons", "version",
 ]
 
+#: Ends of sentences: full stops, and lines without a letter or digit, such as blank ones within a comment.
+_SENTENCE_END = r"(?<=[.!?])\s+|\n(?:[^\p{L}\p{N}\n]*\n)+"
+_CLAUSE_END = r"\n+|(?<=[.;:!?])\s+"
+
 
 def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
@@ -84,6 +94,12 @@ def _identifier(sentence: Column) -> Column:
     return out
 
 
+def _merged(names: Column) -> Column:
+    """The identifiers of a sentence's clauses, after that of the whole sentence (the first of ``names``) if none has it."""
+    clauses = F.filter(F.slice(names, 2, F.size(names)), lambda s: s.isNotNull())
+    return F.when(names[0].isNull() | F.coalesce(F.array_contains(clauses, names[0]), F.lit(False)), clauses).otherwise(F.concat(F.array(names[0]), clauses))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences each document states.
 
@@ -92,9 +108,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``RULES``).  Both are empty for null texts and texts without a known
     sentence.  Other columns are ignored; repeated rows give repeated results.
     """
-    parts = F.when(mentions(F.col(text_col), CUES), F.split(F.col(text_col), r"\n+|(?<=[.;:!?])\s+"))
+    parts = F.when(mentions(F.col(text_col), CUES), F.split(F.col(text_col), _SENTENCE_END))
     cued = F.filter(F.coalesce(parts, F.array().cast("array<string>")), lambda s: mentions(s, CUES))
-    names = F.filter(F.transform(F.transform(cued, _normalised), _identifier), lambda s: s.isNotNull())
+    clauses = lambda s: F.concat(F.array(s), F.filter(F.split(s, _CLAUSE_END), lambda c: mentions(c, CUES)))
+    names = F.transform(cued, lambda s: F.transform(F.transform(clauses(s), _normalised), _identifier))
+    names = F.flatten(F.transform(names, _merged))
     # explode() makes each step a column of its own, so no step is computed more than once.
     found = docs.select(F.col(id_col), F.explode(F.array(names)).alias("sentences"))
     rest = F.concat_ws("", F.transform("sentences", lambda s: F.concat(s, F.lit(" "))))
