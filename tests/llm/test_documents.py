@@ -210,6 +210,17 @@ def test_toxicity_is_learned(spark):
     assert learn(documents(spark, texts), labels.limit(0)).terms == {}
 
 
+def test_an_ordinary_word_leaves_other_misspellings_of_a_term(spark):
+    rng = random.Random(3)
+    plain = lambda: [f"word{rng.randrange(300)}" for _ in range(30)]
+    texts = [" ".join(plain() + ["trash", "you"] * 2 if i % 5 == 0 else plain()) for i in range(400)]
+    texts[1] += " crash"
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = learn(documents(spark, texts), labels)
+    plainly, crash, spelled = (r.score for r in score(documents(spark, ["a b", "a crash", "a tr4sh"]), model).orderBy("doc_id").collect())
+    assert crash == plainly < spelled
+
+
 def test_columns_of_any_name_stay(spark):
     """Columns named like those that the operators work with keep their values."""
     names = ["_doc", "_order", "_row", "_mask", "_gone", "_copy", "doc", "copy", "draw", "language", "_source", "weight", "rate", "id", "keys"]

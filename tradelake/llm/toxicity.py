@@ -67,6 +67,7 @@ class Automaton:
             self.weights[node] = max(weight, self.weights.get(node, 0.0))
             if not term.endswith("$"):
                 self.begins.add(node)
+        self.ends = self.weights.keys() - self.begins
         self.start = self._closed({(0, 0)})
         self.steps: dict[tuple[frozenset, str], tuple[frozenset, float]] = {}
 
@@ -92,26 +93,32 @@ class Automaton:
             default=0.0,
         )
 
-    def match(self, word: str) -> float:
-        states, best = self.start, 0.0
-        for c in word:
+    def matches(self, word: str) -> Iterator[tuple[str, float]]:
+        """The spellings of terms in ``word`` with their weights: beginnings of it, and the whole word with ``$``."""
+        states = self.start
+        for i, c in enumerate(word, 1):
             key = (states, c)
             if key not in self.steps:
                 after = self._step(states, c)
                 self.steps[key] = after, self._weight(after, self.begins)
             states, found = self.steps[key]
+            if found:
+                yield word[:i], found
             if not states:
-                return best
-            best = max(best, found)
-        return max(best, self._weight(states))
+                return
+        if found := self._weight(states, self.ends):
+            yield word + "$", found
+
+    def match(self, word: str) -> float:
+        return max((weight for _, weight in self.matches(word)), default=0.0)
 
 
 @dataclass
 class Model:
-    """Terms with their weights, those of them that are only matched exactly, and the logistic curve over the weight of what is found."""
+    """Terms with their weights, spellings near them that are ordinary words or beginnings of such, and the logistic curve over the weight of what is found."""
 
     terms: dict[str, float] = field(default_factory=dict)
-    strict: list[str] = field(default_factory=list)
+    ordinary: frozenset[str] = frozenset()
     slope: float = 4.0
     offset: float = -2.0
 
@@ -135,12 +142,15 @@ def weigh(text: str, matches: dict[str, float]) -> float:
 
 class _Matches(dict):
     def __init__(self, model: Model):
-        self.automaton = Automaton(model.terms, model.strict)
+        self.automaton = Automaton(model.terms)
+        self.exact = Automaton(model.terms, list(model.terms))
+        self.ordinary = model.ordinary
 
     def __missing__(self, word: str) -> float:
         if len(self) > _REMEMBERED:
             self.clear()
-        self[word] = weight = self.automaton.match(word)
+        near = (weight for spelling, weight in self.automaton.matches(word) if spelling not in self.ordinary)
+        self[word] = weight = max(self.exact.match(word), max(near, default=0.0))
         return weight
 
 
@@ -213,27 +223,41 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
         longer[stem[:-1]] = max(n, longer.get(stem[:-1], 0))
     likely = {s for s, n in inside.items() if odds(s) >= _ODDS and longer.get(s, 0) < 0.9 * n}
     terms = {s: min(1.0, odds(s) / _FULL_ODDS) for s in sorted(likely) if not any(s[:n] in likely for n in range(SHORTEST, len(s.removesuffix("$")) + s.endswith("$")))}
-    strict = _misleading(train.where("toxic = 0"), terms)
-    model = Model(terms, strict)
+    model = Model(terms, _ordinary(train, terms, toxic, clean))
     found = train.select("toxic", "text").mapInArrow(_weights(model, ["toxic"]), "toxic int, weight double").toPandas()
     model.slope, model.offset = _logistic(np.log1p(found["weight"].to_numpy()), found["toxic"].to_numpy().astype(float))
     return model
 
 
-def _misleading(clean: DataFrame, terms: dict[str, float]) -> list[str]:
-    """Terms whose misspellings are ordinary words of clean documents."""
+def _ordinary(train: DataFrame, terms: dict[str, float], toxic: int, clean: int) -> frozenset[str]:
+    """Spellings within one edit of a term that clean documents use, unless they are far likelier in toxic ones.
+
+    Like terms, they are whole words (with ``$``) or beginnings, which also cover endings that no document here has.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single = [(t, Automaton({t: 1.0})) for t in terms]
-        everything = Automaton(dict.fromkeys(terms, 1.0))
-        seen: set[str] = set()
+        automaton = Automaton(dict.fromkeys(terms, 1.0))
+        near: dict[str, list[str]] = {}
         for batch in batches:
-            words = {w for text in batch.column("text") for w in _WORD.findall((text.as_py() or "").lower())} - seen
-            seen |= words
-            near = [w for w in words if everything.match(w) == MISSPELLED]
-            yield pa.RecordBatch.from_arrays([pa.array([t for t, a in single if any(map(a.match, near))], pa.string())], names=["term"])
-
-    return [r.term for r in clean.select("text").mapInArrow(run, "term string").distinct().collect()]
+            uses: Counter[tuple[str, int]] = Counter()
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+                found = set()
+                for word in set(_WORD.findall((text.as_py() or "").lower())):
+                    if word not in near:
+                        if len(near) > _REMEMBERED:
+                            near.clear()
+                        spellings = list(automaton.matches(word))
+                        near[word] = [s for s, _ in spellings] if all(weight == MISSPELLED for _, weight in spellings) else []
+                    found.update(near[word])
+                uses.update((spelling, label) for spelling in found)
+            columns = [pa.array([w for w, _ in uses], pa.string()), pa.array([t for _, t in uses], pa.int32()), pa.array(list(uses.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "toxic", "n"])
+
+    uses = train.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(run, "word string, toxic int, n long")
+    among = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
+    counts = uses.groupBy("word").agg(among(1).alias("bad"), among(0).alias("good")).where("good > 0")
+    odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
+    return frozenset(r.word for r in counts.where((F.col("bad") == 0) | (odds < _ODDS)).select("word").collect())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
