@@ -1,7 +1,7 @@
 """The operators applied to a folder of corpus tables, with the settings used in production.
 
 Each function takes the session and the folder, which holds ``documents``,
-``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.  Tokenizer
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as ``<table>.parquet``.  Tokenizer
 files lie in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.llm import quality
 from tradelake.llm.ann_forest import nearest
+from tradelake.llm.collocations import collocations
 from tradelake.llm.inner_product import top_inner_products
+from tradelake.llm.lexical_search import search
 from tradelake.llm.license_scan import scan_licenses
 from tradelake.llm.line_dedup import remove_repeated_lines
 from tradelake.llm.mixing import mix
@@ -92,3 +95,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents"), width=5, percent=75)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, from labels outside the held-out third."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.learn(docs, table(spark, folder, "labels").where(~held_out()))
+    return quality.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations(table(spark, folder, "documents"), least=10, top=2000)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are most about the words of each benchmark item."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
