@@ -34,6 +34,7 @@ LONGEST = 3
 RANGE_BYTES = 16 * 1024 * 1024
 #: Parts that are looked up in one copy of an automaton.
 REQUESTS = 500_000
+_SLICE_BYTES = 6 * 1024 * 1024
 _SAMPLE_BYTES, _SAMPLE_STEP = 64 * 1024, 200
 
 _KINDS = np.full(256, WORD, np.uint8)
@@ -106,7 +107,7 @@ class Automaton:
             own = [a.levels[depth] for a in automata]
             parent = np.concatenate([s[level.parent] for s, level in zip(states, own, strict=True)])
             label = np.concatenate([place[first + level.label] for first, level in zip(firsts, own)])
-            level, state = _states(parent, label, np.concatenate([level.weight for level in own]), len(words))
+            level, state = _states(parent, label, np.concatenate([level.weight for level in own]).astype(np.int64), len(words))
             levels.append(level)
             states = np.split(state, np.cumsum([len(level.label) for level in own])[:-1])
         return cls(words, levels)
@@ -122,7 +123,7 @@ class Automaton:
                 levels[0].parent = (np.cumsum(keep) - 1)[levels[0].parent]
             used = level.parent[keep]
             levels.insert(0, Level(used, level.label[keep], level.weight[keep]))
-        return Automaton(self.words, levels)
+        return self._with_words_of(levels)
 
     def _before(self, limit: tuple[bytes, ...]) -> list[int]:
         """How many states of each level come before the phrase ``limit``."""
@@ -162,10 +163,14 @@ class Automaton:
                     levels[0].parent = levels[0].parent - a
                 at = np.arange(a, b)
                 levels.insert(0, Level(level.parent[a:b], level.label[a:b], np.where((at >= own[0]) & (at < own[1]), level.weight[a:b], 0)))
-            used, labels = np.unique(np.concatenate([level.label for level in levels]), return_inverse=True)
-            for level, label in zip(levels, np.split(labels, np.cumsum([len(level.label) for level in levels])[:-1]), strict=True):
-                level.label = label
-            yield n, Automaton(self.words.take(pa.array(used)), levels)
+            yield n, self._with_words_of(levels)
+
+    def _with_words_of(self, levels: list[Level]) -> Automaton:
+        """An automaton of some of the states, with just the words that these need."""
+        used, labels = np.unique(np.concatenate([level.label for level in levels]), return_inverse=True)
+        for level, label in zip(levels, np.split(labels, np.cumsum([len(level.label) for level in levels])[:-1]), strict=True):
+            level.label = label
+        return Automaton(self.words.take(pa.array(used)), levels)
 
     def pack(self) -> bytes:
         small = lambda values: values.astype(np.min_scalar_type(int(values.max(initial=0))))
@@ -178,7 +183,7 @@ class Automaton:
         lengths, body, levels = pickle.loads(zlib.decompress(data))
         ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(body)])
-        return cls(words, [Level(np.cumsum(p, dtype=np.int64), n.astype(np.int64), w.astype(np.int64)) for p, n, w in levels])
+        return cls(words, [Level(np.cumsum(parent, dtype=np.int64), label, weight) for parent, label, weight in levels])
 
     def phrases(self, depth: int, states: np.ndarray) -> list[pa.Array]:
         """The language and the words that lead to ``states`` of a level, one array for each place."""
@@ -194,11 +199,11 @@ class Automaton:
         for level, column in zip(self.levels, columns):
             label = pc.index_in(column, value_set=self.words).to_numpy()
             state = np.searchsorted(level.parent * len(self.words) + level.label, state * len(self.words) + label)
-        return level.weight[state]
+        return level.weight[state].astype(np.int64)
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         found = Automaton.of_texts(batch.column("text"), batch.column("lang"))
         states = np.arange(_SAMPLE_STEP // 2, len(found.levels[-1].label), _SAMPLE_STEP)
         yield pa.RecordBatch.from_arrays([c.cast(pa.binary()) for c in found.phrases(LONGEST, states)], names=["lang", "w1", "w2", "w3"])
@@ -218,7 +223,7 @@ def _limits(docs: DataFrame) -> list[tuple[bytes, ...]]:
 
 def _count(limits: list[tuple[bytes, ...]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             for unit, part in Automaton.of_texts(batch.column("text"), batch.column("lang")).cut(limits):
                 yield pa.RecordBatch.from_arrays([pa.array([unit]), pa.array([part.pack()])], names=["unit", "automaton"])
 
@@ -250,7 +255,7 @@ def _ask(limits: list[tuple[bytes, ...]], least: int):
             for depth in range(2, LONGEST + 1):
                 states = np.flatnonzero(automaton.levels[depth].weight >= least)
                 language, *words = automaton.phrases(depth, states)
-                phrase, a = _joined(words), pa.array(automaton.levels[depth].weight[states])
+                phrase, a = _joined(words), pa.array(automaton.levels[depth].weight[states].astype(np.int64))
                 for cut in range(1, depth):
                     for first, part in ((True, words[:cut]), (False, words[cut:])):
                         units = [bisect_right(limits, key) for key in zip(*[c.to_pylist() for c in (language, *part)], strict=True)]
