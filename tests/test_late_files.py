@@ -1,14 +1,16 @@
-"""Files that land with an old modification time, bucketed tables, and heavy hitters of flat data."""
+"""Files that land late or in other forms, tables that are replaced, and heavy hitters of flat data.  All rows are made up."""
 
 import os
 import time
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelake.operators.sketches import top_heavy_hitters
 from tradelake.schemas import ORDER_ITEMS
 from tradelake.sources.catalog import replace_table
-from tradelake.streaming.jobs import ingest_landed_csv
+from tradelake.streaming.jobs import ingest_landed_csv, seller_running_totals
 
 HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\r\n"
 
@@ -45,3 +47,56 @@ def test_flat_values_still_give_a_ranking(spark):
     top = top_heavy_hitters(flat, "product_id", 20, 2000).collect()
     assert len(top) == 20
     assert all(abs(r.estimate - 10) <= 100 for r in top)
+
+
+def test_stream_reads_any_line_end_and_column_order_once(spark, tmp_path):
+    """Also when a batch is tried again, and with an empty file among them."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    reordered = "seller_id,price,order_id,order_item_id,freight_value,product_id,shipping_limit_date,note\n"
+    (landing / "crlf.csv").write_text(HEADER + "a,1,p,s,2022-01-01 00:00:00,1.00,0.50\r\n", newline="")
+    (landing / "lf.csv").write_text(HEADER.replace("\r\n", "\n") + "b,1,p,s,2022-01-01 00:00:00,2.00,0.50\n", newline="")
+    (landing / "empty.csv").write_text("")
+
+    def run():
+        paths = [f"file://{landing}", f"file://{tmp_path}/sink", f"file://{tmp_path}/progress"]
+        rows = ingest_landed_csv(spark, *paths, schema=ORDER_ITEMS, table="default.mixed_files").collect()
+        assert sorted(rows) == sorted(spark.table("default.mixed_files").collect())
+        return sorted((r.order_id, r.seller_id, str(r.price)) for r in rows)
+
+    first = [("a", "s", "1.00"), ("b", "s", "2.00")]
+    assert run() == first
+    (landing / "reordered.csv").write_text(reordered + "s2,3.00,c,1,0.50,p,2022-01-01 00:00:00,text\n", newline="")
+    assert run() == [*first, ("c", "s2", "3.00")]
+    newest = max((tmp_path / "progress" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    newest.with_name(f".{newest.name}.crc").unlink()
+    newest.unlink()  # as if the job had been stopped before it could note the end of the batch
+    assert run() == [*first, ("c", "s2", "3.00")]
+
+
+def test_a_batch_writes_only_the_sellers_it_changes(spark, tmp_path):
+    def land(*lines):
+        rows = [(order, 1, "p", seller, None, Decimal(1), Decimal(0)) for order, seller in lines]
+        spark.createDataFrame(rows, ORDER_ITEMS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+
+    def run():
+        folders = [f"{tmp_path}/{name}" for name in ("source", "sink", "progress")]
+        return sorted((r.seller_id, r.item_rows, r.orders) for r in seller_running_totals(spark, *folders).collect())
+
+    land(("o1", "s1"), ("o1", "s1"), ("o2", "s2"))
+    assert run() == [("s1", 2, 1), ("s2", 1, 1)]
+    land(("o3", "s2"))
+    assert run() == [("s1", 2, 1), ("s2", 2, 2)]
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/sink/lines")
+    assert sorted((r.seller_id, r.item_rows) for r in written.collect()) == [("s1", 2), ("s2", 1), ("s2", 2)]
+
+
+def test_a_failed_write_leaves_the_old_rows(spark):
+    old = replace_table(spark.range(5), "steady_lake", "numbers")
+    broken = spark.range(1000).select(F.when(F.col("id") < 990, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        replace_table(broken, "steady_lake", "numbers")
+    assert spark.table("steady_lake.numbers").count() == 5
+    assert replace_table(old.where("id > 2"), "steady_lake", "numbers").count() == 2  # from its own rows
+    assert replace_table(spark.createDataFrame([("a",)], "name string"), "steady_lake", "numbers").columns == ["name"]
+    assert [t.name for t in spark.catalog.listTables("steady_lake")] == ["numbers"]

@@ -81,6 +81,7 @@ def paid_orders(
     customers: DataFrame,
     payments: DataFrame,
     documented: bool = False,
+    line_order: str | None = None,
 ) -> DataFrame:
     """Order-and-seller item totals with order, seller, buyer and payment details.
 
@@ -92,7 +93,8 @@ def paid_orders(
     ``payment_value`` per seller, so neither may be summed.
 
     ``documented=True`` keeps only rows whose order exists and has a known
-    status that is not a cancellation.
+    status that is not a cancellation.  ``line_order`` names one more column
+    for the order id of the lines, which is known even without a header.
     """
     totals = order_seller_totals(items).withColumnRenamed("order_id", "_item_order").withColumnRenamed(
         "seller_id", "_item_seller"
@@ -144,6 +146,7 @@ def paid_orders(
         "payment_sequential",
         "payment_type",
         "payment_value",
+        *([F.col("_item_order").alias(line_order)] if line_order else []),
     )
 
 

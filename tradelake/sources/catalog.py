@@ -1,15 +1,21 @@
 """Lake and warehouse tables: write, read, probe and publish.
 
 A lake or a warehouse is a database of the Spark catalog whose tables are
-Parquet folders below the database's location.  Tables are written with an
-explicit path, so a later run (even from a new session) replaces the files
-in place instead of tripping over an existing managed location.  A warehouse
+Parquet folders below the database's location.  Every write of a table goes
+to a new folder, and the table points there only once all rows are written:
+a write that fails half-way leaves the table as it was, and a table may be
+replaced with rows read from itself.  A warehouse
 may instead be a JDBC database; then ``jdbc_url`` and connection properties
 are passed and the rows are written from the executors in parallel.
+
+The folder of the rows just replaced stays, for queries that still read it.
+It is removed at the table's next replacement, if the same process wrote
+it; folders that earlier runs left behind are for the lake's owner to remove.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -17,6 +23,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.sources.storage import remove_own_folder
+
+#: Table -> the folders with its rows that this process wrote and has not removed, oldest first.
+_own_folders: dict[str, list[str]] = {}
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -36,10 +47,6 @@ def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def table_path(spark: SparkSession, database: str, table: str) -> str:
-    return f"{database_location(spark, database)}/{table}"
-
-
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{_q(database)}.{_q(table)}")
 
@@ -63,15 +70,47 @@ def _by_bucket(df: DataFrame, buckets: tuple[str, int] | None) -> DataFrame:
     return df if buckets is None else df.repartition(buckets[1], buckets[0])
 
 
-def _write_table(df: DataFrame, database: str, table: str, buckets: tuple[str, int] | None) -> DataFrame:
+def _layout(spark: SparkSession, table: str) -> tuple:
+    """What tables must have in common for one to take over the files of the other."""
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return spark.table(table).schema, *(described.get(k) for k in ("Type", "Provider", "Num Buckets", "Bucket Columns", "Sort Columns"))
+
+
+def _switch(spark: SparkSession, table: str, new: str, aside: str, path: str) -> None:
+    """Give ``table`` the rows and the schema of the table ``new``, which lies at ``path`` and goes."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    elif _layout(spark, table) == _layout(spark, new):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {new}")
+    else:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+        spark.sql(f"DROP TABLE {aside}")
+    spark.catalog.refreshTable(table)
+
+
+def _write_table(df: DataFrame, database: str, table: str, buckets: tuple[str, int] | None = None) -> DataFrame:
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, database, table))
+    version = uuid.uuid4().hex[:12]
+    path = f"{database_location(spark, database)}/{table}/{version}"
+    name, new, aside = (f"{_q(database)}.{_q(t)}" for t in (table, f"{table}_{version}", f"{table}_{version}_old"))
+    writer = df.write.format("parquet").option("path", path)
     if buckets is not None:
         column, n = buckets
         writer = writer.bucketBy(n, column).sortBy(column)
-    writer.saveAsTable(f"{_q(database)}.{_q(table)}")
-    return spark.table(f"{_q(database)}.{_q(table)}")
+    try:
+        writer.saveAsTable(new)
+    except BaseException:
+        remove_own_folder(spark, path)
+        raise
+    _switch(spark, name, new, aside, path)
+    written = _own_folders.setdefault(f"{path.rsplit('/', 1)[0]}", [])
+    written.append(path)
+    if len(written) > 2:
+        remove_own_folder(spark, written.pop(0))
+    return spark.table(name)
 
 
 def replace_table_counted(
@@ -105,13 +144,8 @@ def create_if_absent(df: DataFrame, database: str, table: str) -> DataFrame:
     spark = df.sparkSession
     ensure_database(spark, database)
     if not table_exists(spark, database, table):
-        (
-            df.write.mode("ignore")
-            .format("parquet")
-            .option("path", table_path(spark, database, table))
-            .saveAsTable(f"{_q(database)}.{_q(table)}")
-        )
-    return spark.table(f"{_q(database)}.{_q(table)}")
+        return _write_table(df, database, table)
+    return read_table(spark, database, table)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.sources.storage import first_line
+
 BOM = "\ufeff"
 
 READ_OPTIONS = {
@@ -109,3 +111,12 @@ def csv_scan(
 ) -> DataFrame:
     """Read headed CSV exports into typed rows (see the module notes for the rules)."""
     return typed(read_text_fields(spark, paths, multi_line, line_sep), schema)
+
+
+def alike(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files in groups that share header and line ends, so that each can be read together.  Empty files are left out."""
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        if header := first_line(spark, path):
+            groups.setdefault(header, []).append(path)
+    return list(groups.values())
