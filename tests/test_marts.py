@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.fixture_rows import frames, money
+from tradelake.operators.totals import seller_category_rank, seller_top_category
 from tradelake.plans import marts
 from tradelake.sources.snapshot import clean_products
 
@@ -153,3 +154,13 @@ def test_customers_by_order_count_is_ordered(t):
     exp = marts.customer_experience(t["customers"], t["orders"], t["order_reviews"], t["order_items"])
     ordered = [r["customer_id"] for r in marts.customers_by_order_count(exp).collect()]
     assert ordered == ["c1", "c2", "c3", "c4"]
+
+
+def test_category_ranks(t):
+    ranks = {(r.seller_id, r.product_category_name): (r.item_rows, r.category_rank) for r in seller_category_rank(t["order_items"], t["products"]).collect()}
+    assert ranks == {
+        ("s1", "toys"): (2, 1), ("s1", ""): (1, 2), ("s1", "books"): (1, 3),
+        ("s2", "books"): (1, 1), ("s2", "toys"): (1, 2), ("s4", None): (1, 1),
+    }
+    top = {r.seller_id: (r.most_sold_category, r.item_rows, r.categories) for r in seller_top_category(t["order_items"], t["products"]).collect()}
+    assert top == {"s1": ("toys", 2, 3), "s2": ("books", 1, 2), "s4": (None, 1, 1)}

@@ -106,6 +106,12 @@ def test_reports_have_clean_plans(spark, folder, shuffle_joins, module, job):
         # Its two running sums cover one row per calendar day, after all orders are added up.
         assert len(unpartitioned_windows(plan)) == 2
         plan = "\n".join(line for line in plan.splitlines() if "Window [" not in line)
+    if name == "city_directory":
+        # Python sees each spelling with accents once.
+        lines = plan.splitlines()
+        python = [i for i, line in enumerate(lines) if "ArrowEvalPython" in line]
+        assert len(python) == 1 and "HashAggregate" in lines[python[0] + 1] + lines[python[0] + 2]
+        plan = "\n".join(line for line in lines if "pythonUDF" not in line)
     _check(plan, name)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.rows import row_digest
+
 # (child table, child column, parent table, parent column) for every link
 # the marts rely on.
 LINKS = (
@@ -73,13 +75,13 @@ def orphan_report(
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row: rows, distinct rows, exact repeats, first-column values and shared first-column values.
 
-    Exact copies are found by grouping on every column (nulls equal), which
-    Spark pre-aggregates on each task.  A first-column value is shared when
+    Exact copies are found by grouping on the first column and a digest of the whole row (nulls equal),
+    so long texts stay where they are.  A first-column value is shared when
     two or more *different* rows carry it.
     """
-    key = F.col(f"`{df.columns[0]}`")
-    distinct_rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = distinct_rows.groupBy(key.alias("_key")).agg(
+    rows = df.select(F.col(f"`{df.columns[0]}`").alias("_key"), row_digest(df.columns).alias("_row"))
+    distinct_rows = rows.groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = distinct_rows.groupBy("_key").agg(
         F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows")
     )
     known = F.col("_key").isNotNull()

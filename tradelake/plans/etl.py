@@ -17,10 +17,13 @@ at any point, or on changed files, ends in the same state as one clean run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.quality import validate_sellers_performance
+from tradelake.operators.reconcile import differing_keys
 from tradelake.plans import marts
 from tradelake.schemas import RAW_TABLES, WAREHOUSE_TABLES
 from tradelake.sources import catalog
@@ -132,6 +135,21 @@ def run_etl(
     return report
 
 
+def reconcile(spark: SparkSession, lake: str, warehouse: str) -> DataFrame:
+    """Every key of the published tables whose rows differ between lake and warehouse.
+
+    ``lake_only`` and ``warehouse_only`` count the rows left over when equal
+    ones are paired.  No row means that the warehouse holds what the lake holds.
+    """
+    found = [
+        differing_keys(catalog.read_table(spark, lake, name), catalog.read_table(spark, warehouse, name)).select(
+            F.lit(name).alias("table_name"), "key_value", F.col("left_only").alias("lake_only"), F.col("right_only").alias("warehouse_only")
+        )
+        for name in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def publish(
     spark: SparkSession, lake: str, warehouse: str | None = None, jdbc: JdbcTarget | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators import integrity, quality, totals
 from tradelake.plans import estimates, insights, marts, quarantine, reports, review_risk, segments
 from tradelake.session import fresh_folder
+from tradelake.plans.price_history import previous_sale_price
 from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
 
 REVIEW_SCORE_BOUNDS = (0, 5)
@@ -236,6 +237,10 @@ def city_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     return insights.city_directory(*read_tables(spark, folder, "customers", "sellers"))
 
 
+def previous_sale_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    return previous_sale_price(*read_tables(spark, folder, "order_items", "orders"))
+
+
 def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw tables into trusted and quarantined rows in a new folder, and list the quarantined ones."""
     tables = {t: read_table(spark, folder, t) for t in SNAPSHOT_FILES}

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +62,11 @@ def low_review_risk(orders: DataFrame, items: DataFrame, reviews: DataFrame, cut
         return new.select("order_id", F.lit(0.5).alias("low_score_risk"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="low", regParam=0.001, probabilityCol="_risk"),
+        LogisticRegression(featuresCol="_features", labelCol="low", regParam=0.001),
     ]).fit(known)
-    return model.transform(new).select("order_id", vector_to_array("_risk")[1].alias("low_score_risk"))
+    # A plain expression: scoring with the model itself would put it into the plan.
+    fitted = model.stages[-1]
+    logit = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray()):
+        logit = logit + F.col(name) * float(weight)
+    return new.select("order_id", (1 / (1 + F.exp(-logit))).alias("low_score_risk"))
