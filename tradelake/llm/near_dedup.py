@@ -151,14 +151,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group, and one row of each id.
+    """``docs`` with one document left of each near-duplicate group.
 
-    Rows without an id all stay.
+    Rows that repeat both id and text are left once.  Different texts under one id all stay
+    or go together, and rows without an id all stay.
     """
     copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
-    rows = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
-    rest = docs.join(copies, id_col, "left_anti").select(F.struct("*").alias("doc"), rows.alias("copy"))
-    return rest.where((F.col("copy") == 1) | F.col("doc")[id_col].isNull()).select("doc.*").select(docs.columns)
+    same = Window.partitionBy(id_col, F.md5(F.col(text_col).cast("string"))).orderBy(id_col)
+    rest = docs.where(F.col(id_col).isNotNull()).join(copies, id_col, "left_anti").select(F.struct("*").alias("doc"), F.row_number().over(same).alias("copy"))
+    return rest.where("copy = 1").select("doc.*").select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def _buckets() -> Column:
