@@ -18,6 +18,8 @@ DIMENSIONS = ("source", "language", "topic")
 #: Cells are broadcast to the documents up to this many, and joined by a shuffle beyond.
 BROADCAST_CELLS = 50_000
 ROUNDS_PER_STEP = 3
+#: How far a stated share may be missed, in shares of all tokens.
+_UNMET = 0.01
 
 #: Words that give a text its topic when it holds one of them; the first topic that matches counts.
 TOPICS: dict[str, list[str]] = {
@@ -38,29 +40,41 @@ def rake(cells: DataFrame, temperature: float = 0.8, targets: dict[str, dict[str
          tolerance: float = 0.001, max_steps: int = 10) -> DataFrame:
     """Add ``weight`` to ``cells`` (the dimensions and ``tokens``): token shares that meet the target marginals.
 
-    ``targets`` gives shares by dimension and value.  Values it lacks, and
-    dimensions it lacks, get shares in proportion to their tokens to the power
-    ``temperature``, which lifts small ones.
+    ``targets`` gives shares by dimension and value.  Values it lacks divide what is left of 1, in proportion
+    to their tokens to the power ``temperature``, which lifts small ones.  ``ValueError`` says which shares
+    can't be met: they don't add up to 1, name a value without tokens, or contradict each other.
     """
     targets = targets or {}
+    stated = lambda name: F.col(name).isin(list(targets.get(name, {})))
     for name in DIMENSIONS:
         share = F.pow(F.sum("tokens").over(Window.partitionBy(name)), F.lit(temperature)) / F.count(F.lit(1)).over(Window.partitionBy(name))
-        for value, wanted in targets.get(name, {}).items():
-            share = F.when(F.col(name) == value, F.lit(float(wanted)) / F.count(F.lit(1)).over(Window.partitionBy(name))).otherwise(share)
         cells = cells.withColumn(f"_{name}", share)
-    totals = cells.agg(*[F.sum(f"_{name}").alias(name) for name in DIMENSIONS]).first()
-    if totals[0] is None:
+    free = [F.coalesce(F.sum(F.when(~stated(name), F.col(f"_{name}"))), F.lit(0.0)).alias(name) for name in DIMENSIONS]
+    found = [F.collect_set(F.when(stated(name), F.col(name))).alias(f"found_{name}") for name in DIMENSIONS]
+    totals = cells.agg(F.count(F.lit(1)).alias("cells"), *free, *found).first()
+    if not totals["cells"]:
         return cells.select(*DIMENSIONS, "tokens", F.lit(0.0).alias("weight"))
     for name in DIMENSIONS:  # the target share of the cell's value
-        cells = cells.withColumn(f"_{name}", F.sum(f"_{name}").over(Window.partitionBy(name)) / totals[name])
+        wanted = targets.get(name, {})
+        left = 1 - sum(wanted.values())
+        if left < -1e-9 or (left > 1e-9 and not totals[name]) or any(v not in totals[f"found_{name}"] for v, share in wanted.items() if share):
+            raise ValueError(f"the shares of {name} can't be met: {wanted}")
+        share = F.sum(f"_{name}").over(Window.partitionBy(name)) * (max(0.0, left) / (totals[name] or 1.0))
+        for value, own in wanted.items():
+            share = F.when(F.col(name) == value, F.lit(float(own))).otherwise(share)
+        cells = cells.withColumn(f"_{name}", share)
     cells = staged(cells.withColumn("weight", F.col("tokens").cast("double")))
     for _ in range(max_steps):
         for name in DIMENSIONS * ROUNDS_PER_STEP:
-            cells = cells.withColumn("weight", F.col("weight") * F.col(f"_{name}") / F.sum("weight").over(Window.partitionBy(name)))
+            held = F.sum("weight").over(Window.partitionBy(name))
+            cells = cells.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"_{name}") / held).otherwise(0.0))
         cells = staged(cells)
-        gaps = cells.select(*[F.abs(F.sum("weight").over(Window.partitionBy(n)) / F.col(f"_{n}") - 1).alias(n) for n in DIMENSIONS])
-        if gaps.agg(F.max(F.greatest(*DIMENSIONS))).first()[0] <= tolerance:
+        gaps = cells.select(*[F.abs(F.sum("weight").over(Window.partitionBy(n)) - F.col(f"_{n}")).alias(n) for n in DIMENSIONS])
+        gaps = gaps.agg(*[F.max(n).alias(n) for n in DIMENSIONS]).first()
+        if max(gaps) <= tolerance:
             break
+    if unmet := [name for name in targets if gaps[name] > _UNMET]:
+        raise ValueError(f"the shares of {', '.join(unmet)} can't be met together with the others: {targets}")
     return cells.select(*DIMENSIONS, "tokens", "weight")
 
 
