@@ -53,7 +53,7 @@ def _top(k: int, rotation: np.ndarray):
         if asks.all() or not asks.any():
             return
         ids, vectors = rows["id"].to_numpy(), unpacked(rows["vector"], np.int64).astype(np.float64)
-        bound = rows["bound"].to_numpy()[asks].astype(np.float64)
+        bound, last_id = rows["bound"].to_numpy()[asks].astype(np.float64), rows["last_id"].to_numpy()[asks].copy()
         query_ids, queries = ids[asks], vectors[asks]
         items = np.flatnonzero(~asks)
         items = items[np.argsort(-(vectors[items] ** 2).sum(axis=1), kind="stable")]
@@ -69,13 +69,15 @@ def _top(k: int, rotation: np.ndarray):
             if not len(who):
                 continue
             scores = queries[who] @ vectors[part[what]].T  # whole numbers below 2 ** 53 are exact
-            q, i = np.nonzero((scores >= bound[who][:, None]) & (query_ids[who][:, None] != ids[part[what]]))
+            # Of equal scores at the bound, only smaller ids than the last one kept can still count.
+            known, limit, tied = ids[part[what]], bound[who][:, None], last_id[who][:, None]
+            q, i = np.nonzero(((scores > limit) | ((scores == limit) & (known < tied))) & (query_ids[who][:, None] != known))
             new = (who[q], scores[q, i], ids[part[what[i]]])
             q, s, i = (np.concatenate(x) for x in zip(held, new, strict=True))
             keep, rank = best(q, s, i, k)
             held = (q[keep], s[keep], i[keep])
             last = rank == k
-            bound[held[0][last]] = np.maximum(bound[held[0][last]], held[1][last])
+            bound[held[0][last]], last_id[held[0][last]] = held[1][last], held[2][last]
         if len(held[0]):
             columns = [query_ids[held[0]], held[2], held[1].astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
@@ -90,7 +92,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     Each component x counts as floor(``scale`` * x), so scores are whole
     numbers: ``query_id, rank, <id_col>, score``, ties to the smaller id.  Rows
     without an id take no part, nor do vectors that are null or empty, or hold null
-    or non-finite components; vectors must agree in length.  Ids are expected to be unique.
+    or non-finite components; vectors must agree in length.  Of rows with the same id, the longest vector counts.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), is_query.alias("is_query"), F.col(vector_col).alias("vector"))
 
@@ -100,7 +102,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
         return pa.RecordBatch.from_arrays([batch.column("id"), batch.column("is_query"), packed(whole), length], names=["id", "is_query", "vector", "length"])
 
     whole = per_batch(rows.where(F.col("id").isNotNull() & finite(F.col("vector"))), quantise, "id long, is_query boolean, vector binary, length long")
-    whole = staged(whole)
+    one = F.max(F.struct("length", "vector", "is_query")).alias("row")
+    whole = staged(whole.groupBy("id").agg(one).select("id", "row.is_query", "row.vector", "row.length"))
     total = whole.count()
     blocks = max(1, -(-total // BLOCK))
     ranged = whole.repartitionByRange(blocks, F.desc("length"), "id").withColumn("block", F.spark_partition_id())
@@ -119,15 +122,17 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     def meet(asking: DataFrame, among: DataFrame) -> DataFrame:
         """Scores of ``asking`` (with their bound, group and block) in the blocks of ``among``."""
         unit = F.xxhash64("group", "block").alias("unit")
-        met = among.withColumn("group", everywhere).select(unit, F.lit(False).alias("is_query"), "id", "vector", F.lit(0).cast("long").alias("bound"))
-        asking = asking.select(unit, F.lit(True).alias("is_query"), "id", "vector", "bound")
+        met = among.withColumn("group", everywhere).select(unit, F.lit(False).alias("is_query"), "id", "vector", *[F.lit(0).cast("long").alias(c) for c in ("bound", "last_id")])
+        asking = asking.select(unit, F.lit(True).alias("is_query"), "id", "vector", "bound", "last_id")
         return asking.unionByName(met).repartition("unit").sortWithinPartitions("unit").mapInArrow(work, schema)
 
     lowest = -(1 << 53)
     first = limits[0][0]
-    start = staged(meet(queries.withColumns({"bound": F.lit(lowest).cast("long"), "block": F.lit(first)}), items.where(F.col("block") == first)))
-    bounds = start.groupBy("query_id").agg(F.min("score").alias("bound"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
-    queries = queries.join(bounds.select(F.col("query_id").alias("id"), "bound"), "id", "left").withColumn("bound", F.coalesce("bound", F.lit(lowest)))
+    start = staged(meet(queries.withColumns({"bound": F.lit(lowest).cast("long"), "last_id": F.lit(0).cast("long"), "block": F.lit(first)}), items.where(F.col("block") == first)))
+    last = F.max(F.struct(-F.col("score"), "id")).alias("last")
+    bounds = start.groupBy("query_id").agg(F.min("score").alias("bound"), last, F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
+    bounds = bounds.select(F.col("query_id").alias("id"), "bound", F.col("last.id").alias("last_id"))
+    queries = queries.join(bounds, "id", "left").withColumns({"bound": F.coalesce("bound", F.lit(lowest)), "last_id": F.coalesce("last_id", F.lit(0))})
     # Blocks come by descending length, so those a query can need are the first ones.
     rest = F.array(*[F.struct(F.lit(b).alias("block"), F.lit(float(n)).alias("longest")) for b, n, _ in limits[1:]]) if len(limits) > 1 else None
     found = start
