@@ -79,7 +79,46 @@ def test_later_passages_are_removed(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, None), (4, "q\nq\nq\nq\nq"), (None, "a\nb\nc\nz"), (5, ""), (6, "\n\n\n\n"), (7, "a\nb")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, _row string")
     found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
-    assert found == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: (None, 0), 4: ("q", 4), None: ("z", 3), 5: ("", 0), 6: ("\n\n\n\n", 0), 7: ("a\nb", 0)}
+    assert found == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: (None, 0), 4: ("q\nq\nq", 2), None: ("z", 3), 5: ("", 0), 6: ("\n\n\n\n", 0), 7: ("a\nb", 0)}
+
+
+def without_repeats(texts):
+    """Texts without the passages that an earlier one holds, found with plain loops."""
+    words = lambda sentence: re.findall(r"(?:\S*\s*){1,12}", sentence) if len(sentence) > 100 else [sentence]
+    sentences = lambda line: [p for s in re.split(r"(?<=[.!?] )", line) for p in words(s)] if len(line) > 100 else [line]
+    seen, out = {}, []
+    for doc, text in enumerate(texts):
+        lines = [piece for line in text.split("\n") for piece in sentences(line + "\n")]
+        worded = [i for i, line in enumerate(lines) if re.search(r"[^\W_]", line)]
+        gone = set()
+        for a, b, c in zip(worded, worded[1:], worded[2:]):
+            where = seen.setdefault(tuple(lines[i].strip() for i in (a, b, c)), (doc, c))
+            if where != (doc, c):
+                gone.update(i for i in range(a, c + 1) if where[0] != doc or i > where[1])
+        left = "".join(line for i, line in enumerate(lines) if i not in gone)
+        out.append((left.removesuffix("\n"), len(gone)))
+    return out
+
+
+def test_repeated_passages_of_any_layout(spark):
+    """Passages in one long line, code that shares only its brackets, and runs of equal lines."""
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"w{rng.randrange(3000)}" + rng.choice(["", "", "", "", ".", "?"]) for _ in range(n))
+    passage, note = words(80), "one\n\n}\ntwo\nthree\n"
+    texts = [
+        f"{words(5)}\n{passage}\n{words(5)}", f"{words(9)}\n{passage}\n{words(3)}", f"{words(60)}. {passage}. {words(40)}", passage,
+        "f(x) {\n  a\n}\n\n\n", "g(y) {\n  b\n}\n\n\n", "c\n-\n-\n-\n-\nd", "same\n" * 9, note + "x", "y\n" + note, " " * 200 + "\n" + words(30), "  " + words(50) + "  ",
+    ]
+    found = [(r.text, r.removed_lines) for r in remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == without_repeats(texts)
+    assert found[0][0] == texts[0] and len(found[1][0]) < 100 and found[3][0] == ""
+    assert len(found[2][0].split()) < 125  # but for words at both ends of the passage
+    assert [found[i][0] for i in (4, 5, 6)] == texts[4:7] and found[7][0] == "same\n" * 3
+
+
+def test_one_id_with_two_texts_loses_none(spark):
+    rows = [(1, "a b c d e f"), (1, "quite another text"), (1, "a b c d e f"), *[(None, "a b c d e f")] * 20]
+    assert drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 22
 
 
 def test_licences_by_their_sentences(spark):
@@ -130,6 +169,29 @@ You may obtain a copy of the License at
     assert found == [["MIT"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["Apache-2.0"], ["CC-BY-SA"], ["MIT", "all-rights-reserved"]]
 
 
+def test_every_notice_of_a_file_counts(spark):
+    bsd2 = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    bsd3 = f"{bsd2}\n\nNeither the name of the holder may be used to endorse or promote products derived from this software."
+    texts = {
+        f"{bsd2}\n\nLicensed under the Apache License, Version 2.0.\n\n{bsd3}": ["BSD-3-Clause", "BSD-2-Clause", "Apache-2.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "// Copyright 2020 Some One\n// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "Released under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "Released under the GPL v3.": ["GPL-3.0"],
+        "Available under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"],
+        "Available under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND"],
+        "The source code is licensed under the GNU Affero General Public License v3.": ["AGPL"],
+        "Licensed under the ISC License": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Distributed under the Eclipse Public License 2.0": ["EPL"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This is not licensed under the MIT License.": [],
+    }
+    found = [r.licenses for r in scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()]
+    assert dict(zip(texts, found, strict=True)) == texts
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 9 + "word", ["en", "de"][i % 3 == 0], ["big", "small"][i % 10 == 0]) for i in range(4000)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), targets={"source": {"big": 0.5, "small": 0.5}}).toPandas()
@@ -144,6 +206,29 @@ def test_mixture_meets_its_targets(spark):
     assert mix(nulls.limit(0)).count() == 0
 
 
+def test_one_stated_share_leaves_the_rest_to_the_others(spark):
+    rng = random.Random(4)
+    rows = [(i, "word " * rng.randrange(5, 60), rng.choice(["en", "en", "de"]), rng.choice(["big"] * 8 + ["small", "third"])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix(docs, targets={"source": {"small": 0.5}}, topic=F.lit("any")).toPandas()
+    mixed["used"] = mixed.mean_repeats * mixed.tokens
+    # The same fit in numpy: scale rows and columns in turn.
+    tokens = mixed.pivot_table(index="source", columns="lang", values="tokens", aggfunc="sum")
+    power = tokens.sum(axis=1) ** 0.8
+    sources = power / power.drop("small").sum() * 0.5
+    sources["small"] = 0.5
+    languages = tokens.sum() ** 0.8 / (tokens.sum() ** 0.8).sum()
+    weights = tokens.to_numpy().astype(float)
+    for _ in range(100):
+        weights *= (sources.to_numpy() / weights.sum(axis=1))[:, None]
+        weights *= languages.to_numpy() / weights.sum(axis=0)
+    used = mixed.pivot_table(index="source", columns="lang", values="used", aggfunc="sum").to_numpy()
+    assert used / used.sum() == pytest.approx(weights, abs=0.002)
+    for impossible in ({"source": {"small": 0.7, "big": 0.6}}, {"source": {"absent": 0.1}}, {"source": {"small": 0.5, "big": 0.2, "third": 0.1}}):
+        with pytest.raises(ValueError, match="can't be met"):
+            mix(docs, targets=impossible)
+
+
 def test_a_rare_cell_does_not_thin_the_others(spark):
     rows = [(i, "word " * 99 + "word", "en", ["a", "b"][i % 2]) for i in range(3000)]
     for extra in ([], [(-1, "a short one", None, None)]):

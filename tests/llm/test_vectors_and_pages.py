@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradelake.llm import inner_product
 from tradelake.llm.ann_forest import nearest
 from tradelake.llm.inner_product import top_inner_products
 from tradelake.llm.warc import assemble, capture_report, read_archives, write_archives
@@ -63,6 +64,15 @@ def test_inner_products_are_exact(spark, clustered):
         assert own.vec_id.tolist() == order and own.score.tolist() == scores[order].tolist()
 
 
+def test_copies_and_repeated_ids_in_inner_products(spark, monkeypatch):
+    """Equal vectors over many blocks give each query its smallest ids, each once."""
+    monkeypatch.setattr(inner_product, "BLOCK", 50)
+    rows = [(i, [1.0, 2.0]) for i in range(400)]
+    found = top_inner_products(vectors(spark, [*rows, *rows[:30], (5, [0.5, 0.5])]), F.col("vec_id") % 100 == 0, k=7).collect()
+    expected = {q: [i for i in range(8) if i != q][:7] for q in range(0, 400, 100)}
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in expected} == expected
+
+
 @pytest.mark.parametrize("search", [nearest, top_inner_products])
 def test_unusable_vectors_take_no_part(spark, search):
     rows = vectors(spark, [(0, [1.0, 0.0, 0.0]), (1, [1.0, 1.0, 0.0]), (2, [1.0, 1.0, 0.0]), *UNUSABLE])
