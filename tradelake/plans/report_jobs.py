@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import integrity, quality, totals
+from tradelake.operators import dependencies, integrity, quality, totals
 from tradelake.plans import estimates, insights, marts, quarantine, reports, review_risk, segments
 from tradelake.session import fresh_folder
 from tradelake.plans.price_history import previous_sale_price
@@ -59,6 +59,10 @@ def duplicate_rows_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.duplicate_rows_report(_all_raw(spark, folder))
 
 
+def column_dependencies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dependencies.column_dependencies(_all_raw(spark, folder))
+
+
 def review_score_by_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.review_score_by_delivery(*read_tables(spark, folder, "order_reviews", "orders"))
 
