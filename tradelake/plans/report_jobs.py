@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import dependencies, integrity, quality, totals
-from tradelake.plans import estimates, insights, marts, quarantine, reports, review_risk, segments
+from tradelake.plans import allocation, estimates, insights, marts, quarantine, reports, review_risk, segments
 from tradelake.session import fresh_folder
 from tradelake.plans.price_history import previous_sale_price
 from tradelake.sources.snapshot import SNAPSHOT_FILES, coerce_numeric, read_table, read_tables
@@ -87,6 +87,10 @@ def payment_type_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_type_summary(read_table(spark, folder, "order_payments"))
 
 
+def payment_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.payment_allocation(*read_tables(spark, folder, "order_payments", "order_items"))
+
+
 def order_payment_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_payment_reconciliation(*read_tables(spark, folder, "order_items", "order_payments"))
 
