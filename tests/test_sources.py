@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.files import table_name_from_file_py
 from tradelake.schemas import CUSTOMERS, ORDER_REVIEWS, SELLERS
-from tradelake.sources import catalog, landing, loaders
+from tradelake.sources import catalog, csv, landing, loaders
 from tradelake.sources.archives import ingest_archives
 from tradelake.sources.csv import csv_scan
+from tradelake.sources.csv_ranges import read_in_ranges
 
 PREFIX = "src"
 
@@ -293,6 +294,39 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path_factory, rows):
     assert got == [(i, a, b) for i, (a, b) in enumerate(rows)]
 
 
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), max_size=8), range_bytes=st.integers(5, 60), end=st.sampled_from(["\r\n", "\n"]))
+def test_records_cut_by_ranges_come_back_whole(spark, tmp_path_factory, rows, range_bytes, end):
+    """Ranges that end anywhere, also inside quoted line breaks, headers and characters, lose and repeat nothing."""
+    import csv as pycsv
+
+    folder, files = tmp_path_factory.mktemp("ranges"), []
+    for part in range(2):
+        path = folder / f"{part}.csv"
+        with open(path, "w", newline="", encoding="utf-8-sig" if part else "utf-8") as f:
+            w = pycsv.writer(f, lineterminator=end)
+            w.writerow(["id", "a", "b\nc"])
+            w.writerows([i, a, b] for i, (a, b) in enumerate(rows) if i % 2 == part)
+        files.append((f"file:{path}", path.stat().st_size))
+    found = read_in_ranges(spark, files, ["id", "a", "b"], range_bytes)
+    assert sorted(map(tuple, found.collect())) == [(str(i), a, b) for i, (a, b) in enumerate(rows)]
+
+
+def test_large_exports_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    path = _write(str(tmp_path / "reviews.csv"), REVIEWS_CSV)
+    whole = csv_scan(spark, path, ORDER_REVIEWS)
+    monkeypatch.setattr(csv, "RANGE_BYTES", 100)
+    cut = csv_scan(spark, path, ORDER_REVIEWS)
+    assert cut.schema == whole.schema and sorted(cut.collect()) == sorted(whole.collect())
+    assert cut.select(F.spark_partition_id()).distinct().count() > 1
+    other = _write(str(tmp_path / "other.csv"), b"a,b\r\n1,2\r\n")
+    with pytest.raises(ValueError, match="different headers"):
+        csv_scan(spark, [path, other])
+    for broken in (b'a,b\n"x\n' + b"y\n" * 100, b"a,b\n" + b"1,2\n" * 60 + b"1,2,3\n"):
+        with pytest.raises(Exception, match="does not end|Expected 2 columns"):
+            csv_scan(spark, _write(str(tmp_path / "broken.csv"), broken)).collect()
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=10))
 def test_archive_matches_csv_on_awkward_text(spark, tmp_path_factory, rows):

@@ -36,9 +36,10 @@ from tradelake.functions import files
 from tradelake.functions.files import table_name_from_file_py
 from tradelake.schemas import RAW_SCHEMAS
 from tradelake.session import fresh_folder, pickle_by_value
-from tradelake.sources import catalog
+from tradelake.sources import catalog, storage
 from tradelake.sources.csv import typed
 from tradelake.sources.snapshot import lake_rows
+from tradelake.sources.storage import open_stored
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -109,21 +110,6 @@ def _batch(archive: str, member: str, table: str, records, header: list[str] | N
     )
 
 
-def _open(uri: str):
-    """A seekable binary file for a path as Spark reports it (``file:``, ``hdfs://``, ``s3a://``...)."""
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem().open_input_file(local)
-    if uri.startswith("s3a://"):
-        uri = "s3://" + uri[len("s3a://"):]
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_file(path)
-
-
 _MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -139,7 +125,7 @@ def _list_members(prefix: str):
         for batch in batches:
             rows = {"path": [], "member": [], "table_name": [], "size": []}
             for path in batch.column("path").to_pylist():
-                with _open(path) as raw, zipfile.ZipFile(raw) as zf:
+                with open_stored(path) as raw, zipfile.ZipFile(raw) as zf:
                     for info in zf.infolist():
                         name = posixpath.basename(info.filename)
                         if info.is_dir() or not name.endswith(".csv"):
@@ -166,7 +152,7 @@ def _read_members(batch_rows: int):
                 batch.column("member").to_pylist(),
                 batch.column("table_name").to_pylist(),
             ):
-                with _open(path) as raw, zipfile.ZipFile(raw) as zf:
+                with open_stored(path) as raw, zipfile.ZipFile(raw) as zf:
                     info = zf.getinfo(member)
                     yield from _member_records(posixpath.basename(path), zf, info, table, batch_rows)
 
@@ -180,7 +166,7 @@ def archive_records(spark: SparkSession, folder: str, prefix: str, batch_rows: i
     ``table_name``, ``header`` (the member's column names, in one row per
     member) and ``record`` (column name -> text, in all other rows).
     """
-    pickle_by_value(sys.modules[__name__], files)
+    pickle_by_value(sys.modules[__name__], files, storage)
     archives = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.zip").select("path")
     members = archives.mapInArrow(_list_members(prefix), _MEMBER_SCHEMA)
     # One member per task: members are what can be read in parallel.  The

@@ -14,8 +14,9 @@ an empty field.  Reading follows these rules:
 * files read together must have the same header and line ends; otherwise the
   load fails.
 
-Quoted fields may span lines, so a file is read whole by one task
-(``multiLine``); many files of one table are read in parallel.  Exports
+Quoted fields may span lines, so Spark's reader gives a file whole to one
+task (``multiLine``).  When one of the files is larger than ``RANGE_BYTES``, they
+are read in ranges of that size instead (``csv_ranges``).  Exports
 whose text never holds a line break may pass ``multi_line=False`` to let
 Spark split large files.
 """
@@ -28,9 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.sources.storage import first_line
+from tradelake.sources.csv_ranges import read_in_ranges
+from tradelake.sources.storage import first_line, stored_files
 
 BOM = "\ufeff"
+#: How much of an export with line breaks inside fields one task reads.
+RANGE_BYTES = 64 << 20
 
 READ_OPTIONS = {
     "header": "true",
@@ -70,7 +74,13 @@ def read_text_fields(
         .option("lineSep", line_sep or line_end(spark, paths))
         .option("enforceSchema", "false")
     )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    df = reader.csv(paths)
+    files = [f for f in stored_files(spark, paths) if f[1]] if multi_line else []
+    if any(size > RANGE_BYTES for _, size in files):
+        if len({first_line(spark, path).lstrip(BOM) for path, _ in files}) > 1:
+            raise ValueError(f"files read together have different headers or line ends: {paths}")
+        return read_in_ranges(spark, files, [c.lstrip(BOM) for c in df.columns], RANGE_BYTES)
     renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
     for old, new in renamed.items():
         df = df.withColumnRenamed(old, new)

@@ -61,8 +61,8 @@ def load_files(
     """Replace one lake table per entry of ``files`` and report the rows written.
 
     Known tables get their schema's types; unknown ones stay all text.
-    Tables whose text may span lines (and unknown tables) are read file by
-    file; the others are split into byte ranges across tasks.  With
+    Files are split into byte ranges across tasks; those of tables whose text
+    may span lines (and of unknown tables) only where they are large.  With
     ``order_buckets`` the tables keyed by the purchase are stored bucketed
     on ``order_id``.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,33 @@ def _path(spark: SparkSession, name: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def open_stored(uri: str):
+    """A seekable binary file for a path as Spark reports it (``file:``, ``hdfs://``, ``s3a://``...)."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        local = uri[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem().open_input_file(local)
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://"):]
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(path)
+
+
+def stored_files(spark: SparkSession, names: Iterable[str]) -> list[tuple[str, int]]:
+    """Path and size of the files that ``names`` stand for: files, patterns, or folders with files directly in them."""
+    found = []
+    for name in names:
+        path, files = _path(spark, name)
+        for match in files.globStatus(path) or []:
+            for status in [match] if match.isFile() else files.listStatus(match.getPath()):
+                if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+                    found.append((status.getPath().toString(), int(status.getLen())))
+    return found
+
+
 def first_line(spark: SparkSession, name: str) -> str:
     """The text of a file up to its first line feed; a carriage return before it stays."""
     jvm = spark.sparkContext._jvm
