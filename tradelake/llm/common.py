@@ -14,15 +14,26 @@ from pyspark.sql import functions as F
 from tradelake.session import work_root
 
 
+#: Whether Spark removes the shuffle files of a finished statement at once, not when its driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     Later steps, and tasks that restart after an executor is lost, then read
-    the files instead of computing the rows again.
+    the files instead of computing the rows again.  The shuffle files of the
+    write are of no more use and go with its end, so the disks hold those of one step at a time.
     """
-    path = f"{work_root(df.sparkSession)}/staged-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/staged-{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def mentions(text: Column, words: Iterable[str]) -> Column:
