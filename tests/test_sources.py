@@ -16,7 +16,7 @@ from tradelake.schemas import CUSTOMERS, ORDER_REVIEWS, SELLERS
 from tradelake.sources import catalog, csv, landing, loaders
 from tradelake.sources.archives import ingest_archives
 from tradelake.sources.csv import csv_scan
-from tradelake.sources.csv_ranges import read_in_ranges
+from tradelake.sources.csv_ranges import read_in_ranges, whole_records
 
 PREFIX = "src"
 
@@ -294,6 +294,17 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path_factory, rows):
     assert got == [(i, a, b) for i, (a, b) in enumerate(rows)]
 
 
+def test_ranges_are_read_in_small_pieces_of_whole_records():
+    records = [f'{i},"line\n{"x" * (i % 7)} ""quoted""\r\n"\r\n'.encode() for i in range(200)]
+    data, longest = b"".join(records), max(map(len, records))
+    ends = {sum(map(len, records[:i])) for i in range(201)}
+    for size in (1, 13, 64, 500):
+        pieces = list(whole_records(io.BytesIO(data), 0, len(data), size))
+        assert b"".join(pieces) == data
+        assert max(map(len, pieces)) <= size + longest
+        assert {sum(map(len, pieces[:i])) for i in range(len(pieces))} <= ends
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(TEXT, TEXT), max_size=8), range_bytes=st.integers(5, 60), end=st.sampled_from(["\r\n", "\n"]))
 def test_records_cut_by_ranges_come_back_whole(spark, tmp_path_factory, rows, range_bytes, end):

@@ -5,7 +5,7 @@ stands inside a field.  The number of quotes before it does: it is odd inside a
 quoted field, as quotes within fields are doubled.  A first pass counts the
 quotes of every range, a running sum per file gives each range its state, and a
 second pass parses the records of each range, from the first that begins there to
-the end of the last.  A task holds one range, however large the file is.
+the end of the last.  A task holds a few megabytes of its range at a time, or one record if that is longer.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tradelake.sources import storage
 from tradelake.sources.storage import open_stored
 
 _CHUNK = 1 << 20
+#: How much of a range is parsed at a time; a longer record is parsed whole.
+_PIECE = 4 << 20
 _BATCH_ROWS = 10_000
 
 
@@ -59,6 +61,20 @@ def record_start(file, start: int, quoted: bool) -> int:
     return at
 
 
+def whole_records(file, start: int, end: int, size: int = _PIECE) -> Iterator[bytes]:
+    """The bytes from ``start`` to ``end``, both of them starts of records, in pieces of whole records, each about ``size`` long."""
+    while start < end:
+        file.seek(start)
+        piece = file.read(min(size, end - start))
+        if start + len(piece) < end:
+            # The piece begins with a record, so its own quotes tell whether it ends inside a field.
+            after = record_start(file, start + len(piece), piece.count(b'"') % 2 == 1)
+            file.seek(start + len(piece))
+            piece += file.read(after - start - len(piece))
+        yield piece
+        start += len(piece)
+
+
 def _parse(names: list[str]):
     text = dict.fromkeys(names, pa.string())
 
@@ -70,18 +86,16 @@ def _parse(names: list[str]):
                     last = record_start(file, r["end"], r["through"] % 2 == 1)
                     if r["end"] == r["size"] and r["through"] % 2:
                         raise ValueError(f"{r['path']}: a quoted field does not end")
-                    file.seek(first)
-                    data = file.read(last - first)
-                if not data:
-                    continue
-                rows = csv.read_csv(
-                    pa.BufferReader(data),
-                    # The header is the first record of the first range.
-                    csv.ReadOptions(use_threads=False, block_size=len(data) + 1, column_names=names, skip_rows_after_names=int(not r["start"])),
-                    csv.ParseOptions(newlines_in_values=True),
-                    csv.ConvertOptions(column_types=text, strings_can_be_null=False),
-                )
-                yield from rows.to_batches(max_chunksize=_BATCH_ROWS)
+                    header = int(not r["start"])  # the first record of the first range
+                    for data in whole_records(file, first, last):
+                        rows = csv.read_csv(
+                            pa.BufferReader(data),
+                            csv.ReadOptions(use_threads=False, block_size=len(data) + 1, column_names=names, skip_rows_after_names=header),
+                            csv.ParseOptions(newlines_in_values=True),
+                            csv.ConvertOptions(column_types=text, strings_can_be_null=False),
+                        )
+                        header = 0
+                        yield from rows.to_batches(max_chunksize=_BATCH_ROWS)
 
     return run
 
