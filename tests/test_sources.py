@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.files import table_name_from_file_py
 from tradelake.schemas import CUSTOMERS, ORDER_REVIEWS, SELLERS
-from tradelake.sources import catalog, csv, landing, loaders
+from tradelake.sources import archives, catalog, csv, landing, loaders
 from tradelake.sources.archives import ingest_archives
 from tradelake.sources.csv import csv_scan
 from tradelake.sources.csv_ranges import read_in_ranges, whole_records
@@ -223,6 +223,20 @@ def test_archives_match_plain_csv(spark, tmp_path):
     assert os.path.exists(folder / "a.zip") and os.path.exists(folder / "b.zip")
 
 
+def test_archive_records_are_staged_without_sorting(spark, tmp_path, monkeypatch):
+    """Each member's records go to a file of their own as they are read, not through a sort by table."""
+    header = b"seller_id,seller_zip_code_prefix,seller_city,seller_state\r\n"
+    _zip(str(tmp_path / "zips" / "a.zip"), {"src_sellers_dataset.csv": header + b"s1,01001,one,AA\r\n", "src_more_dataset.csv": b"a,b\r\n1,2\r\n"})
+    staged = []
+    monkeypatch.setattr(archives, "_remove", lambda spark, path: staged.append(path))
+    catalog.ensure_database(spark, "lake_staged", str(tmp_path / "lake"))
+    ingest_archives(spark, str(tmp_path / "zips"), "lake_staged", PREFIX)
+    folder = staged[0].removeprefix("file:")
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    tables = [{r["table_name"] for r in spark.read.parquet(f"{folder}/{name}").select("table_name").collect()} for name in files]
+    assert sorted(t for found in tables for t in found) == ["more", "sellers"]
+
+
 def test_archives_load_like_the_loaders(spark, tmp_path):
     """A member with only a header, product measures, a column of its own and a very long text."""
     measures = ["name_lenght", "description_lenght", "photos_qty", "weight_g", "length_cm", "height_cm", "width_cm"]

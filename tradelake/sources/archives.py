@@ -7,10 +7,9 @@ and each task streams its member straight from storage through Python's
 ``csv`` reader, emitting Arrow batches of bounded size.  No archive is ever
 held in memory whole, work spreads over members as well as archives, and one
 table may be split over members of several archives, each with its own
-header.  The parsed records are staged once as Parquet (partitioned by
-table) in the session's shared work folder, so each lake table is written
-from the staged rows without unzipping again, and a lost executor only
-repeats its own members.
+header.  The parsed records are staged once as Parquet in the session's
+shared work folder, so each lake table is written from the staged rows
+without unzipping again, and a lost executor only repeats its own members.
 
 Records are typed as the loaders type plain exports.  A member with only a
 header counts 0 rows, and its table is written empty if no other member has
@@ -190,7 +189,9 @@ def ingest_archives(
     measures become numbers and unknown columns follow as text.
     """
     staging = fresh_folder(spark, "archive-records")
-    archive_records(spark, folder, prefix).write.partitionBy("table_name").parquet(staging)
+    # Each task reads one member, so a file holds rows of one table and readers of the others pass over it.
+    # Partitioning by table would first sort all rows of the member in memory.
+    archive_records(spark, folder, prefix).write.parquet(staging)
     staged = spark.read.schema(RECORD_SCHEMA).parquet(staging)
 
     headers: dict[str, list[list[str]]] = {}
