@@ -17,6 +17,7 @@ from tradelake.sources import archives, catalog, csv, landing, loaders
 from tradelake.sources.archives import ingest_archives
 from tradelake.sources.csv import csv_scan
 from tradelake.sources.csv_ranges import read_in_ranges, whole_records
+from tradelake.sources.storage import stored_files
 
 PREFIX = "src"
 
@@ -394,3 +395,9 @@ def test_route_landing_files(spark, tmp_path):
         "A.CSV": (None, None),
         "notes.txt": (None, None),
     }
+
+
+def test_lake_tables_pack_hexadecimal_ids(spark):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    stored = catalog.replace_table(ids, "packed_lake", "ids")
+    assert sum(size for _, size in stored_files(spark, stored.inputFiles())) < 0.7 * 32 * 20_000

@@ -96,7 +96,8 @@ def _write_table(df: DataFrame, database: str, table: str, buckets: tuple[str, i
     version = uuid.uuid4().hex[:12]
     path = f"{database_location(spark, database)}/{table}/{version}"
     name, new, aside = (f"{_q(database)}.{_q(t)}" for t in (table, f"{table}_{version}", f"{table}_{version}_old"))
-    writer = df.write.format("parquet").option("path", path)
+    # Ids are hexadecimal text, which zstd halves and Spark's default codec leaves as long as it is.
+    writer = df.write.format("parquet").option("path", path).option("compression", "zstd")
     if buckets is not None:
         column, n = buckets
         writer = writer.bucketBy(n, column).sortBy(column)
