@@ -42,6 +42,27 @@ def test_equal_to_trying_every_set(spark, monkeypatch, first_rows):
     assert ("", "e") in found
 
 
+@pytest.mark.parametrize("first_groups", [1, 3, 1 << 60])
+def test_sets_that_the_first_groups_do_not_refute(spark, monkeypatch, first_groups):
+    monkeypatch.setattr(module, "FIRST_ROWS", 2)
+    monkeypatch.setattr(module, "FIRST_GROUPS", first_groups)
+    rng = random.Random(1)
+    rows = [(a, b, rng.choice([a, b]), (a + b) % 3) for a in range(6) for b in range(6)]
+    names = ["a", "b", "c", "d"]
+    assert sorted(dependencies(spark.createDataFrame(rows, names)), key=str) == _by_trying(rows, names)
+    pairs = [row[:2] for row in rows]
+    assert dependencies(spark.createDataFrame(pairs, names[:2])) == [("a, b", None)]
+
+
+def test_sets_that_hold_are_not_compared_column_by_column_on_all_groups(spark, monkeypatch):
+    compared = []
+    agreements = module._agreements
+    monkeypatch.setattr(module, "_agreements", lambda *args: compared.append(args[3:]) or agreements(*args))
+    rows = spark.range(2_000).selectExpr("id", "id % 10 AS shelf", "id % 10 % 2 AS side")
+    assert set(dependencies(rows)) == {("id", None), ("id", "shelf"), ("id", "side"), ("shelf", "side")}
+    assert set(compared) == {(module.FIRST_GROUPS,)}
+
+
 def test_tables_without_differing_rows(spark):
     one = spark.createDataFrame([("x", None)] * 3, "a string, b string")
     found = {tuple(r) for r in column_dependencies({"one": one, "none": one.limit(0)}).collect()}
