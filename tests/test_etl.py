@@ -126,6 +126,13 @@ def test_bucketed_lake_gives_the_same_marts(spark, tmp_path):
         assert spark_rows(actual[name]()) == spark_rows(expected[name]()), name
 
 
+def test_order_tables_have_buckets_for_every_core():
+    """One task writes and joins a bucket, so a few hundred megabytes already take several."""
+    assert catalog.bucket_count(0) == 1
+    assert catalog.bucket_count(256 << 20) == 8
+    assert catalog.bucket_count(1 << 60) == catalog.MAX_BUCKETS
+
+
 def test_command_line_runs_the_job(spark, tmp_path):
     from tradelake.__main__ import main
 

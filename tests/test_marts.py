@@ -125,6 +125,13 @@ def test_customer_experience_both_modes(t):
     assert len(literal) == 4
 
 
+def test_a_buyer_record_that_is_stored_twice_counts_its_orders_twice(t):
+    twice = {**t, "customers": t["customers"].unionAll(t["customers"].where("customer_id = 'c1'"))}
+    jan = dt.datetime(2018, 1, 1, 10)
+    assert _experience(twice, "customer_id", False)["c1"] == (2, 4.0, jan, 1, money(240))
+    assert _experience(twice, "customer_id", True)["c1"] == (2, 4.0, jan, 1, money(120))
+
+
 def test_customer_experience_by_person(t):
     feb = dt.datetime(2018, 2, 1, 10)
     assert _experience(t, "customer_unique_id", False)["u1"] == (3, round(25 / 7, 9), feb, 2, money(140))

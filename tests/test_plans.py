@@ -139,3 +139,9 @@ def test_scorecard_scans_the_lines_twice(spark, folder, shuffle_joins, documente
     tables = read_tables(spark, folder, "sellers", "order_items", "orders", "order_reviews", "products")
     plan = _plan(marts.sellers_performance(*tables, documented=documented))
     assert plan.count("order_items.parquet") == 2
+
+
+def test_orders_find_their_buyer_record_without_a_join(spark, folder, shuffle_joins):
+    """The order headers name it, so the buyers are read once, for their keys."""
+    tables = read_tables(spark, folder, "customers", "orders", "order_reviews", "order_items")
+    assert _plan(marts.customer_experience(*tables)).count("customers.parquet") == 1

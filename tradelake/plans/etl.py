@@ -82,7 +82,7 @@ def load_landed_tables(
 
     The order-family tables are stored bucketed on ``order_id``, with
     ``order_buckets`` buckets or, by default, a count sized from the landed
-    exports (about 256 MB of CSV per bucket), so the marts join them on the
+    exports (about 32 MB of CSV per bucket), so the marts join them on the
     order without shuffling.
     """
     if order_buckets is None:

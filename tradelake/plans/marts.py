@@ -323,18 +323,28 @@ def customer_experience(
     # stage; only then are the per-order rows moved to their buyer.  The
     # grouping that follows has its own shuffle (after partial aggregation),
     # so adaptive execution stays free to split a buyer with very many orders.
-    buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
     headers = orders.select(
         F.col("order_id").alias("_order"), F.col("customer_id").alias("_order_customer"), "order_approved_at"
     )
+    keys = customers.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).cast("int").alias("_records"))
+
+    def by_buyer(rows: DataFrame) -> DataFrame:
+        """Rows of orders with the ``_key`` of their buyer."""
+        if key == "customer_id":  # the headers hold it
+            return rows.withColumnRenamed("_order_customer", "_key")
+        buyers = customers.select(F.col("customer_id").alias("_cust_key"), F.col(key).alias("_key"))
+        return rows.join(buyers, F.col("_order_customer") == F.col("_cust_key"))
+
+    # Orders count once for each record of their buyer; the join above has seen to that for persons.
+    record_w = F.col("_records") if key == "customer_id" else F.lit(1)
     line_totals = items.groupBy(F.col("order_id").alias("_line_order")).agg(
         F.count(F.lit(1)).alias("_n_lines"),
         F.sum("price").alias("_price_sum"),
     )
-    per_order = (
-        headers.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left")
-        .join(line_totals, F.col("_order") == F.col("_line_order"), "left")
-        .join(buyers, F.col("_order_customer") == F.col("_cust_key"))
+    per_order = by_buyer(
+        headers.join(_review_totals(reviews), F.col("_order") == F.col("_rev_order"), "left").join(
+            line_totals, F.col("_order") == F.col("_line_order"), "left"
+        )
     )
     if documented:
         line_w = F.lit(1)
@@ -352,13 +362,11 @@ def customer_experience(
     )
 
     review_counts = (
-        headers.join(_review_ids(reviews), F.col("_order") == F.col("_rid_order"))
-        .join(buyers, F.col("_order_customer") == F.col("_cust_key"))
+        by_buyer(headers.join(_review_ids(reviews), F.col("_order") == F.col("_rid_order")))
         .groupBy("_key")
         .agg(F.count_distinct("review_id").alias("qty_reviews"))
     )
 
-    keys = customers.select(F.col(key).alias("_key")).distinct()
     return (
         keys.join(measures, "_key", "left")
         .join(review_counts, "_key", "left")
@@ -368,7 +376,7 @@ def customer_experience(
             _ratio(F.col("_score_sum"), F.col("_score_cnt")).alias("avg_review_score"),
             "last_order_date",
             F.coalesce(F.col("qty_orders"), F.lit(0)).cast("bigint").alias("qty_orders"),
-            "ltv",
+            (F.col("ltv") * record_w).cast(SUM_TYPE).alias("ltv"),
         )
     )
 

@@ -28,6 +28,9 @@ from tradelake.sources.storage import remove_own_folder
 #: Table -> the folders with its rows that this process wrote and has not removed, oldest first.
 _own_folders: dict[str, list[str]] = {}
 
+#: Spark stores no table in more than 100,000 buckets.
+MAX_BUCKETS = 1 << 16
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -97,7 +100,8 @@ def _write_table(df: DataFrame, database: str, table: str, buckets: tuple[str, i
     path = f"{database_location(spark, database)}/{table}/{version}"
     name, new, aside = (f"{_q(database)}.{_q(t)}" for t in (table, f"{table}_{version}", f"{table}_{version}_old"))
     # Ids are hexadecimal text, which zstd halves and Spark's default codec leaves as long as it is.
-    writer = df.write.format("parquet").option("path", path).option("compression", "zstd")
+    # Its higher levels take more time and pack these tables no better.
+    writer = df.write.format("parquet").options(**{"path": path, "compression": "zstd", "parquet.compression.codec.zstd.level": "1"})
     if buckets is not None:
         column, n = buckets
         writer = writer.bucketBy(n, column).sortBy(column)
@@ -128,10 +132,13 @@ def replace_table_counted(
     return int(rows.get["rows"])
 
 
-def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 * 1024 * 1024) -> int:
-    """A power-of-two bucket count giving about ``bytes_per_bucket`` of input per bucket."""
+def bucket_count(total_bytes: int, bytes_per_bucket: int = 32 * 1024 * 1024) -> int:
+    """A power-of-two bucket count giving about ``bytes_per_bucket`` of input per bucket, ``MAX_BUCKETS`` at most.
+
+    One task writes a bucket and one task joins it, so few large buckets leave cores idle.
+    """
     n = 1
-    while n * bytes_per_bucket < total_bytes:
+    while n * bytes_per_bucket < total_bytes and n < MAX_BUCKETS:
         n *= 2
     return n
 
